@@ -58,7 +58,8 @@ class WarehouseBuild:
     def bundles(self) -> DataFrame:
         """The raw bundle table (documents of files that load whole)."""
         def make():
-            docs = bundle_src.loaded_documents(self.raw("bundle_docs"))
+            docs = bundle_src.loaded_documents(
+                self.raw("bundle_docs"), stage=lambda df: self.wh.publish("documents_checked", df))
             return self.wh.publish("patient_raw", bundle_src.bundle_rows(docs))
         return self._once("bundles", make)
 

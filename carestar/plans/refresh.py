@@ -54,7 +54,8 @@ def run_batch(spark: SparkSession, wh: Warehouse, batch: dict[str, DataFrame], a
     apply_job_conf(spark)
     for name in RAW_TABLES:
         wh.append(f"raw_{name}", batch[name])
-    documents = bundle_src.loaded_documents(batch["bundle_docs"])
+    documents = bundle_src.loaded_documents(
+        batch["bundle_docs"], stage=lambda df: wh.publish("documents_checked", df))
     new_bundles = wh.publish("patient_raw_batch", bundle_src.bundle_rows(documents))
     wh.append("patient_raw", new_bundles)
     claims = bundle_src.extract_claims(new_bundles)

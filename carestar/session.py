@@ -16,6 +16,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.variant.inferShreddingSchema": "false",
 }
 
 
@@ -24,6 +25,7 @@ def build_session(master: str = "local[*]", app_name: str = "carestar",
     """Create (or reuse) a session with the recommended settings."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
@@ -34,10 +36,13 @@ def apply_job_conf(spark: SparkSession) -> None:
     """Runtime SQL settings every job needs.
 
     Timestamps are handled in UTC, and JSON documents may repeat a key, which
-    RFC 8259 allows; the last value wins as in most JSON readers.
+    RFC 8259 allows; the last value wins as in most JSON readers. Bundles mix
+    many resource shapes, so variants are stored unshredded (inferring a
+    shredding layout per file costs more than it saves here).
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set("spark.sql.variant.inferShreddingSchema", "false")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -49,13 +49,18 @@ def bad_files(checked: DataFrame) -> DataFrame:
             .where(F.col("malformed") > 0))
 
 
-def loaded_documents(bundle_docs: DataFrame) -> DataFrame:
+def loaded_documents(bundle_docs: DataFrame, stage=None) -> DataFrame:
     """Parsed documents of the files that load whole.
 
-    The per-file check shuffles only file names and flags; AQE broadcasts the
-    resulting list of bad files once its real size is known.
+    ``stage`` (optional) materialises the parsed documents, e.g. by writing
+    them to a table, so each document is parsed once although it is read
+    twice: once for the per-file check and once for the result. The per-file
+    check shuffles only file names and flags; AQE broadcasts the resulting
+    list of bad files once its real size is known.
     """
     checked = document_checks(bundle_docs)
+    if stage is not None:
+        checked = stage(checked)
     rejected = bad_files(checked).select("source_file")
     return (checked.join(rejected, "source_file", "left_anti")
             .select("source_file", "load_time", "doc"))

@@ -41,9 +41,24 @@ FEED_TABLES = {
 RAW_TABLES = ("drug_data", "hospital_cost", "icd_codes", "bundle_docs")
 
 
-def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One landed table stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_raw(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """One landed table stored as ``<folder>/<name>.parquet``.
+
+    A table stored as fewer splits than the cluster has cores (a small file
+    with one row group) is spread over all cores, since the parsing that
+    follows is CPU-bound; large tables already arrive as many splits and are
+    left as they are.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread_small(df) if spread else df
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame over all cores if it has fewer partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def data_columns(name: str) -> tuple[str, ...]:
