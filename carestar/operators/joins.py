@@ -29,8 +29,12 @@ SALT_BUCKETS = 64
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame | None:
-    """``broadcast(df)`` if ``df`` has at most ``max_rows`` rows, else None."""
-    n = df.count()
+    """``broadcast(df)`` if ``df`` has at most ``max_rows`` rows, else None.
+
+    The count stops after ``max_rows + 1`` rows, so checking a large
+    dimension costs no more than reading that many rows.
+    """
+    n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else None
 
 

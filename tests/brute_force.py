@@ -1,5 +1,5 @@
 """Plain-Python statements of the extraction and parsing rules, used as
-brute-force references in tests (small inputs only)."""
+brute-force checks in tests (small inputs only)."""
 
 from __future__ import annotations
 

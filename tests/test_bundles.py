@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from carestar.sources import bundles
-from tests import reference_impl as ref
+from tests import brute_force as ref
 
 # Made-up bundle documents for the test, with the oddities the feed has.
 ODD_DOCS = [
@@ -47,14 +47,14 @@ def _spark_results(spark, rows):
     return claims, patients, conditions
 
 
-def _reference(rows):
+def _brute_force(rows):
     docs = ref.loaded_docs(rows)
     return ref.claims(docs), ref.patients(docs), ref.conditions(docs)
 
 
-def test_odd_bundles_match_reference(spark):
+def test_odd_bundles_match_brute_force(spark):
     got = _spark_results(spark, ODD_DOCS)
-    want = _reference(ODD_DOCS)
+    want = _brute_force(ODD_DOCS)
     for g, w in zip(got, want):
         assert Counter(g) == Counter(w)
     claims = {c[0]: c for c in got[0]}
@@ -76,7 +76,7 @@ def test_only_whole_files_load(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_landed_bundles_match_reference(spark, data_root, folder):
+def test_landed_bundles_match_brute_force(spark, data_root, folder):
     path = os.path.join(data_root, folder, "bundle_docs.parquet")
     if not os.path.exists(path):
         pytest.skip("table not present")
@@ -86,5 +86,5 @@ def test_landed_bundles_match_reference(spark, data_root, folder):
     got = (Counter(tuple(r) for r in bundles.extract_claims(b).collect()),
            Counter(tuple(r) for r in bundles.extract_patients(b).collect()),
            Counter(tuple(r) for r in bundles.extract_conditions(b).collect()))
-    want = tuple(Counter(x) for x in _reference(rows))
+    want = tuple(Counter(x) for x in _brute_force(rows))
     assert got == want
