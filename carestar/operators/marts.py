@@ -157,10 +157,12 @@ def capacity_tier_counts(kpi: DataFrame) -> DataFrame:
 
 
 def spend_by_drug_type(drug_mart: DataFrame) -> DataFrame:
+    """Claims and cost per specialty and drug type; ``drugs`` counts distinct
+    (brand, generic) pairs, a pair with a NULL name included."""
     return drug_mart.groupBy("specialty", "drug_type").agg(
         F.sum("total_claims").cast(WHOLE).alias("total_claims"),
         F.sum("total_cost").cast(WHOLE).alias("total_cost"),
-        F.count_distinct("brand_name", "generic_name").alias("drugs"))
+        F.count_distinct(F.struct("brand_name", "generic_name")).alias("drugs"))
 
 
 def top_patients_by_billed(patient_mart: DataFrame, k: int = 100) -> DataFrame:

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.operators import dims, facts, marts
-from carestar.operators.dims import DIAGNOSIS_COLUMNS, FACILITY, PATIENT, PHYSICIAN
+from carestar.operators.dims import FACILITY, PATIENT, PHYSICIAN
 from carestar.operators.facts import CAPACITY_COLUMNS, CLAIM_COLUMNS, DRUG_SPEND_COLUMNS
 from carestar.operators.keys import assign_keys, max_key
-from carestar.operators.scd import Scd2Spec, scd1_apply, scd2_apply
+from carestar.operators.scd import Scd2Spec, scd2_apply
 from carestar.plans.warehouse import Warehouse
 from carestar.session import apply_job_conf, new_run_root
 from carestar.sources import bundles as bundle_src
@@ -97,19 +97,9 @@ class WarehouseBuild:
 
     def diagnosis_dim(self) -> DataFrame:
         """One overwrite-in-place run per code-list file, in load order."""
-        def make():
-            icd = self.raw("icd_codes")
-            releases = (icd.groupBy("source_file").agg(F.min("load_time").alias("t"))
-                        .orderBy("t", "source_file").collect())
-            dim = self.spark.createDataFrame(
-                [], "diag_sk bigint, icd10_code string, description string, chapter string, "
-                    "severity_tier string")
-            for release in releases:
-                source = dims.classify_diagnoses(icd.where(F.col("source_file") == release[0]))
-                dim = self.wh.publish("diagnosis_dim", scd1_apply(
-                    dim, source, "icd10_code", "diag_sk", DIAGNOSIS_COLUMNS[2:]))
-            return dim
-        return self._once("diagnosis_dim", make)
+        return self._once("diagnosis_dim", lambda: dims.apply_code_releases(
+            dims.empty_diagnosis_dim(self.spark), self.raw("icd_codes"),
+            lambda df: self.wh.publish("diagnosis_dim", df)))
 
     # -- two-run dimensions ------------------------------------------------
     def _two_runs(self, spec: Scd2Spec, source: DataFrame, first: dt.date, second: dt.date,

@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.operators import dims, facts, marts, quality
-from carestar.operators.dims import DIAGNOSIS_COLUMNS, FACILITY, PATIENT, PHYSICIAN
+from carestar.operators.dims import FACILITY, PATIENT, PHYSICIAN
 from carestar.operators.facts import CAPACITY_COLUMNS, CLAIM_COLUMNS, DRUG_SPEND_COLUMNS
 from carestar.operators.keys import assign_keys, max_key
-from carestar.operators.scd import Scd2Spec, scd1_apply, scd2_apply
+from carestar.operators.scd import Scd2Spec, scd2_apply
 from carestar.plans.build import FIRST_RUN, SECOND_RUN
 from carestar.plans.warehouse import Warehouse
 from carestar.session import apply_job_conf, new_run_root
@@ -67,13 +67,10 @@ def run_batch(spark: SparkSession, wh: Warehouse, batch: dict[str, DataFrame], a
     previous_dates = wh.read("date_dim") if wh.exists("date_dim") else None
     date_dim = wh.publish("date_dim", dims.load_date_dim(previous_dates, claims))
 
-    icd = batch["icd_codes"]
-    diagnosis_dim = (wh.read("diagnosis_dim") if wh.exists("diagnosis_dim") else spark.createDataFrame(
-        [], "diag_sk bigint, icd10_code string, description string, chapter string, severity_tier string"))
-    for release in icd.groupBy("source_file").agg(F.min("load_time").alias("t")).orderBy("t", "source_file").collect():
-        source = dims.classify_diagnoses(icd.where(F.col("source_file") == release[0]))
-        diagnosis_dim = wh.publish("diagnosis_dim", scd1_apply(
-            diagnosis_dim, source, "icd10_code", "diag_sk", DIAGNOSIS_COLUMNS[2:]))
+    previous_codes = (wh.read("diagnosis_dim") if wh.exists("diagnosis_dim")
+                      else dims.empty_diagnosis_dim(spark))
+    diagnosis_dim = dims.apply_code_releases(previous_codes, batch["icd_codes"],
+                                             lambda df: wh.publish("diagnosis_dim", df))
 
     fact_claims = _append_keyed(wh, "fact_claims", facts.claim_fact_rows(
         facts.adjudicate(claims), patient_dim, date_dim), "claim_sk", CLAIM_COLUMNS)
