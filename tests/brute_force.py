@@ -154,3 +154,50 @@ def csv_fields(line):
         if i == n:
             fields.append(None)
             return fields
+
+
+def scd2_simulate(runs, key, tracked, has_eff_to=True, on_insert=None):
+    """Brute-force type-2 loads over dict rows.
+
+    runs: list of (as_of, [row dict, ...]). Returns the version dicts in
+    insertion order (each with eff_from, eff_to, is_current).
+    """
+    out = []
+    for as_of, source in runs:
+        for r in out:
+            if not r["is_current"] or r[key] is None:
+                continue
+            if any(s[key] == r[key] and any(s[t] != r[t] for t in tracked) for s in source):
+                r["is_current"] = False
+                if has_eff_to:
+                    r["eff_to"] = as_of - dt.timedelta(days=1)
+        live = {r[key] for r in out if r["is_current"] and r[key] is not None}
+        for s in source:
+            if s[key] is None or s[key] not in live:
+                row = dict(s, eff_from=as_of, is_current=True)
+                if has_eff_to:
+                    row["eff_to"] = dt.date(9999, 12, 31)
+                if on_insert:
+                    row.update(on_insert(row, as_of))
+                out.append(row)
+    return out
+
+
+def age_band(birth, as_of):
+    if birth is None:
+        return "60+"
+    years = as_of.year - birth.year
+    return "0-17" if years < 18 else "18-39" if years < 40 else "40-59" if years < 60 else "60+"
+
+
+def adjudicate(claim):
+    """(billed, paid, decision) in whole units for one extracted claim."""
+    cid, pid, day, billed, status = claim
+    decision = {"active": "APPROVED", "cancelled": "DENIED"}.get(status, "PENDING")
+    paid = (billed * Decimal("0.85")).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) \
+        if decision == "APPROVED" else Decimal(0)
+    return _whole(billed), _whole(paid), decision
+
+
+def _whole(v):
+    return v.quantize(Decimal(1), rounding=ROUND_HALF_UP)
