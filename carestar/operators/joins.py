@@ -21,21 +21,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions up to this many rows are broadcast to every task.
-BROADCAST_ROWS = 2_000_000
+# Dimensions up to this many rows, and this many estimated bytes, are
+# broadcast to every task.
+BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 * 1024 * 1024
 # A key holding more than this share of the fact rows is treated as hot.
 HOT_SHARE = 0.001
 SALT_BUCKETS = 64
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame | None:
-    """``broadcast(df)`` if ``df`` has at most ``max_rows`` rows, else None.
+# Estimated bytes of one value by type name, as Spark's own size estimates
+# count them (a string counts 20 bytes; unknown types count 64).
+_TYPE_BYTES = {"string": 20, "bigint": 8, "int": 4, "smallint": 2, "tinyint": 1, "double": 8,
+               "float": 4, "boolean": 1, "date": 4, "timestamp": 8, "timestamp_ntz": 8,
+               "binary": 100}
 
-    The count stops after ``max_rows + 1`` rows, so checking a large
-    dimension costs no more than reading that many rows.
+
+def row_bytes(df: DataFrame) -> int:
+    """Estimated bytes per row of ``df`` (8 bytes of row overhead)."""
+    total = 8
+    for f in df.schema.fields:
+        name = f.dataType.simpleString()
+        total += 16 if name.startswith("decimal") else _TYPE_BYTES.get(name, 64)
+    return total
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS,
+                      max_bytes: int = BROADCAST_BYTES) -> DataFrame | None:
+    """``broadcast(df)`` if ``df`` is provably small, else None.
+
+    The row limit is the smaller of ``max_rows`` and what ``max_bytes``
+    holds at the schema's estimated row size. The count stops after the
+    limit plus one row, so checking a large dimension costs no more than
+    reading that many rows.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else None
+    limit = max(0, min(max_rows, max_bytes // row_bytes(df)))
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else None
 
 
 def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
@@ -46,6 +68,7 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     ``dim_key`` is dropped from the result; ``how`` is ``left`` or ``inner``.
     """
     small = bounded_broadcast(dim, max_broadcast_rows)
+    # Past the bound, hot keys are salted instead.
     if small is not None:
         return fact.join(small, fact[fact_key] == small[dim_key], how).drop(small[dim_key])
     return salted_join(fact, dim, fact_key, dim_key, how, hot_share, salt_buckets)
