@@ -78,33 +78,35 @@ def scd2_apply(existing: DataFrame, source: DataFrame, spec: Scd2Spec,
                as_of: dt.date | str) -> DataFrame:
     """The dimension after one type-2 load of ``source`` at ``as_of``.
 
-    One shuffle join of the dimension with a per-key summary of the source
-    (least and greatest tracked tuple, so a key's rows need not meet in one
-    task). NULL keys never match, so they bypass the join instead of piling
-    into one partition.
+    Only current versions with a key meet the source: expired versions never
+    change and pass through without a shuffle, which matters once history is
+    long. The current versions are joined to a per-key summary of the source
+    (least and greatest tracked tuple, a partial aggregate, so a key's source
+    rows need not meet in one task). NULL keys never match, so they bypass
+    the join instead of piling into one partition.
     """
     day = _date(as_of)
     key = spec.key
+    cols = spec.output_columns()
     tracked = F.struct(*spec.tracked)
     summary = (source.where(F.col(key).isNotNull())
                .groupBy(key)
                .agg(F.min(tracked).alias("__vmin"), F.max(tracked).alias("__vmax")))
-    keyed = existing.where(F.col(key).isNotNull())
-    unkeyed = existing.where(F.col(key).isNull())
-    matched = keyed.join(summary, key, "left")
-    expire = (F.col("is_current") & F.col("__vmin").isNotNull()
+    live = existing.where(F.col("is_current") & F.col(key).isNotNull())
+    untouched = existing.where(~F.col("is_current") | F.col(key).isNull())
+    matched = live.join(summary, key, "left")
+    expire = (F.col("__vmin").isNotNull()
               & ~(F.col("__vmin").eqNullSafe(tracked) & F.col("__vmax").eqNullSafe(tracked)))
-    updates = {"is_current": F.when(expire, F.lit(False)).otherwise(F.col("is_current"))}
+    updates = {"is_current": ~expire}
     if spec.has_eff_to:
         updates["eff_to"] = F.when(expire, F.date_sub(day, 1)).otherwise(F.col("eff_to"))
-    kept = (matched.withColumns(updates).select(*spec.output_columns())
-            .unionByName(unkeyed.select(*spec.output_columns())))
-    live_keys = kept.where(F.col("is_current") & F.col(key).isNotNull()).select(key).distinct()
+    checked = matched.withColumns(updates).select(*cols)
+    live_keys = checked.where("is_current").select(key).distinct()
     inserts = _new_versions(source.select(*spec.columns).join(live_keys, key, "left_anti"),
                             spec, day)
     start = max_key(existing, spec.sk)
-    inserted = assign_keys(inserts, spec.sk, start).select(*spec.output_columns())
-    return kept.unionByName(inserted)
+    inserted = assign_keys(inserts, spec.sk, start).select(*cols)
+    return untouched.select(*cols).unionByName(checked).unionByName(inserted)
 
 
 def scd2_replay(source: DataFrame, spec: Scd2Spec, run_col: str = "run",
