@@ -94,6 +94,7 @@ def test_existing_keys_never_change(spark):
 
 
 def test_second_patient_run_of_worked_example(spark):
+    # Made-up patients for the test.
     src1 = spark.createDataFrame([("p1", "female", dt.date(2008, 12, 31)), ("p2", "male", None),
                                   ("p3", "female", dt.date(1980, 5, 1))],
                                  "patient_id string, gender string, birth_date date")
@@ -109,6 +110,7 @@ def test_second_patient_run_of_worked_example(spark):
 
 
 def test_new_ccn_with_several_reports_gets_several_current_rows(spark):
+    # Made-up cost reports for the test.
     cost = spark.createDataFrame(
         [("010001", "A", "S", "1", "100"), ("010002", "B", "S", "1", "2"), ("010002", "B", "S", "1", "3"),
          ("010003", "C", "S", "1", "0"), ("010004", "D", "S", "1", "N/A")],
