@@ -48,7 +48,7 @@ def assign_keys(df: DataFrame, key_col: str, start_after: int | Column = 0,
     return keyed.drop(_PART, _POS, "__offset", "__first")
 
 
-def max_key(df: DataFrame, key_col: str) -> int:
-    """Largest existing key, 0 for an empty table (a one-row aggregate)."""
-    row = df.agg(F.max(key_col).alias("m")).first()
-    return int(row["m"] or 0)
+def max_key(df: DataFrame, key_col: str) -> Column:
+    """Largest existing key, 0 for an empty table, as a scalar subquery that
+    runs inside the job that uses it (no separate action)."""
+    return F.coalesce(df.agg(F.max(key_col).cast("bigint")).scalar(), F.lit(0).cast("bigint"))

@@ -69,8 +69,9 @@ class WarehouseBuild:
             "claims_extract", bundle_src.extract_claims(self.bundles(), lineage=True)))
 
     def patients(self) -> DataFrame:
-        return self._once("patients", lambda: self.wh.publish(
-            "patients_extract", bundle_src.extract_patients(self.bundles(), lineage=True)))
+        """Patient resources with lineage (read from the stored bundles)."""
+        return self._once("patients", lambda: bundle_src.extract_patients(
+            self.bundles(), lineage=True))
 
     def conditions(self) -> DataFrame:
         return bundle_src.extract_conditions(self.bundles())
