@@ -101,7 +101,7 @@ def capacity_kpi(fact_capacity: DataFrame, facility_dim: DataFrame, date_dim: Da
                                     parse_number("number_of_beds").alias("licensed_beds"))
     rows = lookup(fact_capacity, facilities, "facility_sk", "__fsk")
     rows = lookup(rows, dates, "date_sk", "__dsk")
-    rows = rows.join(licensed, rows["provider_ccn"] == licensed["__ccn"], "left").drop("__ccn")
+    rows = lookup(rows, licensed, "provider_ccn", "__ccn")
     return rows.select(
         "provider_ccn", "facility_name", "state_code", "type_of_control", "licensed_beds",
         "fiscal_year", "staffed_beds", "occupied_beds", "occupancy_pct",
