@@ -22,16 +22,29 @@ def _get(v: Column, path: str, typ: str = "string") -> Column:
     return F.try_variant_get(v, path, typ)
 
 
+# Marker closing the array a document is parsed in, and the same marker as a
+# JSON literal. It holds NUL characters, which raw JSON text can only write
+# as escapes.
+_END = "\u0000end of document\u0000"
+_END_LITERAL = '"\\u0000end of document\\u0000"'
+
+
 def parse_document(text: Column) -> tuple[Column, Column]:
     """(variant, is_valid) of a document's text.
 
     Valid means the whole text is exactly one JSON value, surrounding white
-    space allowed. The parser stops after the first complete value, so the
-    text is also parsed wrapped in brackets, which rejects trailing content.
+    space allowed. The JSON parser stops after the first complete value, so
+    the text is parsed as ``[<text>, <end marker>]``: it is one whole value
+    only if that array parses with the marker as its second and last
+    element (trailing content, a second value or an early closing bracket in
+    the text all break that).
     """
-    doc = F.try_parse_json(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return doc, doc.isNotNull() & wrapped.isNotNull()
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _END_LITERAL + "]")))
+    doc = F.try_variant_get(wrapped, "$[0]", "variant")
+    valid = (wrapped.isNotNull()
+             & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END))
+             & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
+    return F.when(valid, doc), F.coalesce(valid, F.lit(False))
 
 
 def document_checks(bundle_docs: DataFrame) -> DataFrame:
