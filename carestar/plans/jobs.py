@@ -453,3 +453,50 @@ def quarantine_bad_csv_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write landed CSV lines with broken quoting to a quarantine table."""
     b = _build(spark, source_dir, "quarantine_bad_csv_rows")
     return b.wh.publish("quarantine_csv_lines", bad_csv_lines(b.raw("feed_lines")))
+
+
+# -- added reports ---------------------------------------------------------------
+
+def facility_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facilities whose control type or bed count changed across cost-report
+    files (per-file replay), with their versions and first/last load dates."""
+    b = _build(spark, source_dir, "facility_changes")
+    source = _file_runs(dims.extract_facilities(b.raw("hospital_cost"), lineage=True))
+    dim = b.wh.publish("facility_dim_replayed", scd2_replay(source, FACILITY))
+    return (dim.where(F.col("provider_ccn").isNotNull()).groupBy("provider_ccn").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count_if("is_current").alias("current_versions"),
+        F.count_distinct(F.struct("type_of_control", "number_of_beds")).alias("distinct_states"),
+        F.min("eff_from").alias("first_eff_from"),
+        F.max("eff_from").alias("last_eff_from"))
+        .where(F.col("distinct_states") > 1))
+
+
+def claim_status_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each claim status as written, the decision it maps to, and how many
+    valid claims and how much billing carry it; shows statuses such as
+    'ACTIVE' or 'Active ' that fall to PENDING because the match is exact."""
+    claims = facts.adjudicate(_build(spark, source_dir, "claim_status_mapping").claims())
+    return claims.groupBy("claim_status", "claim_decision").agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.sum("billed_amount").cast("decimal(38,0)").alias("total_billed"))
+
+
+def unparseable_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per measure of the raw prescription rows: values present, values that
+    are not plain numbers (and so drop out of every sum), and how many of
+    those are suppressed ('*'), words, thousands separators or currency."""
+    from carestar.functions import parse_number
+    raw = read_raw(spark, source_dir, "drug_data")
+    measures = ["tot_clms", "tot_drug_cst", "tot_benes"]
+    stacked = raw.select(F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures])).alias("m")
+    ).select("m.measure", "m.value")
+    bad = F.col("value").isNotNull() & parse_number(F.col("value")).isNull()
+    return stacked.groupBy("measure").agg(
+        F.count("value").alias("present"),
+        F.count_if(bad).alias("unparseable"),
+        F.count_if(bad & (F.trim("value") == "*")).alias("suppressed"),
+        F.count_if(bad & F.col("value").rlike("[A-Za-z]")).alias("words"),
+        F.count_if(bad & F.col("value").rlike("[0-9],[0-9]")).alias("thousands_separators"),
+        F.count_if(bad & F.col("value").contains("$")).alias("currency"))
