@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carestar.functions import age_band, date_parts, parse_number, severity_tier, severity_tier_alt
 from carestar.operators.keys import assign_keys, max_key
-from carestar.operators.scd import Scd2Spec, _new_versions, scd1_apply
+from carestar.operators.scd import Scd2Spec, new_versions, scd1_apply
 
 log = logging.getLogger(__name__)
 
@@ -109,7 +109,7 @@ def initial_load(source: DataFrame, spec: Scd2Spec, as_of: dt.date | str) -> Dat
     """First load into an empty versioned dimension: every source row is a
     current version (duplicates included)."""
     day = F.lit(str(as_of)).cast("date")
-    rows = _new_versions(source.select(*spec.columns), spec, day)
+    rows = new_versions(source.select(*spec.columns), spec, day)
     return assign_keys(rows, spec.sk, 0).select(*spec.output_columns())
 
 

@@ -56,15 +56,11 @@ def _date(value: dt.date | str | Column) -> Column:
     return F.lit(str(value)).cast("date")
 
 
-def empty_dimension(spark, spec: Scd2Spec, source_schema) -> DataFrame:
-    """A typed empty dimension for the first load."""
-    proto = spark.createDataFrame([], source_schema).select(*spec.columns)
-    return _new_versions(proto, spec, F.lit(None).cast("date")).withColumn(
-        spec.sk, F.lit(None).cast("bigint")).select(*spec.output_columns())
-
-
-def _new_versions(rows: DataFrame, spec: Scd2Spec, as_of: Column,
-                  expires: Column | None = None) -> DataFrame:
+def new_versions(rows: DataFrame, spec: Scd2Spec, as_of: Column,
+                 expires: Column | None = None) -> DataFrame:
+    """Source rows as new current versions loaded at ``as_of``; with
+    ``expires`` (the load date that ends them, NULL if none), versions that
+    a later load already closed."""
     out = rows.withColumns(spec.on_insert(as_of)).withColumn("eff_from", as_of)
     if spec.has_eff_to:
         end = F.lit(OPEN_END) if expires is None else F.coalesce(
@@ -102,8 +98,8 @@ def scd2_apply(existing: DataFrame, source: DataFrame, spec: Scd2Spec,
         updates["eff_to"] = F.when(expire, F.date_sub(day, 1)).otherwise(F.col("eff_to"))
     checked = matched.withColumns(updates).select(*cols)
     live_keys = checked.where("is_current").select(key).distinct()
-    inserts = _new_versions(source.select(*spec.columns).join(live_keys, key, "left_anti"),
-                            spec, day)
+    inserts = new_versions(source.select(*spec.columns).join(live_keys, key, "left_anti"),
+                           spec, day)
     start = max_key(existing, spec.sk)
     inserted = assign_keys(inserts, spec.sk, start).select(*cols)
     return untouched.select(*cols).unionByName(checked).unionByName(inserted)
@@ -155,9 +151,9 @@ def scd2_replay(source: DataFrame, spec: Scd2Spec, run_col: str = "run",
             .when(F.col("__next_inserts"), F.col("__next_as_of"))
             .when(F.col("__next_v").eqNullSafe(tracked), F.col("__next_insert_as_of"))
             .otherwise(F.col("__next_as_of")))
-    versions = _new_versions(versions.withColumn("__ends", ends), spec,
-                             F.col("__as_of"), F.col("__ends"))
-    unkeyed = _new_versions(rows.where(F.col(key).isNull()), spec, F.col("__as_of"))
+    versions = new_versions(versions.withColumn("__ends", ends), spec,
+                            F.col("__as_of"), F.col("__ends"))
+    unkeyed = new_versions(rows.where(F.col(key).isNull()), spec, F.col("__as_of"))
     cols = [c for c in spec.output_columns() if c != spec.sk]
     everything = versions.select(*cols, "__run").unionByName(unkeyed.select(*cols, "__run"))
     tie = F.xxhash64(*[F.col(c) for c in cols])

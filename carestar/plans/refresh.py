@@ -31,12 +31,6 @@ from carestar.session import apply_job_conf, new_run_root
 from carestar.sources import bundles as bundle_src
 from carestar.sources.raw import RAW_TABLES, read_raw
 
-WAREHOUSE_TABLES = ("patient_dim", "facility_dim", "physician_dim", "diagnosis_dim", "date_dim",
-                    "fact_claims", "fact_drug_spend", "fact_capacity", "gold_claims_summary",
-                    "gold_drug_analytics", "gold_capacity_kpi", "mv_claims_by_month",
-                    "gold_patient_summary")
-
-
 def _versioned(wh: Warehouse, spec: Scd2Spec, source: DataFrame, as_of: dt.date) -> DataFrame:
     if wh.exists(spec.name):
         return wh.publish(spec.name, scd2_apply(wh.read(spec.name), source, spec, as_of))

@@ -28,8 +28,6 @@ COST_FIELDS = (
 # Fields of a diagnosis-code line (tab-separated).
 ICD_FIELDS = ("icd_code", "description")
 
-LINEAGE = ("load_time", "source_file")
-
 # Landing-area folder of each feed and the raw table it loads.
 FEED_TABLES = {
     "MUP_CSV": "drug_data",
