@@ -1,5 +1,5 @@
 -- Rows per raw table and file, and rows repeating an earlier row's data fields
--- (ordered by load time, then file; one of several tied rows is the original).
+-- (ordered by load time, then file; one of several tied rows counts as the first).
 WITH d AS (
   SELECT 'drug_data' AS table_name, source_file,
          row_number() OVER (PARTITION BY prscrbr_npi, prscrbr_last_org_name, prscrbr_first_name,
