@@ -181,8 +181,10 @@ def facilities_with_several_current_rows(facility_dim: DataFrame) -> DataFrame:
 
 
 def load_history(raw_tables: dict[str, DataFrame], now: dt.datetime | str, hours: int = 24) -> DataFrame:
-    """Per table and file: rows loaded in the window ``(now - hours, now]``."""
-    end = F.lit(str(now)).cast("timestamp")
+    """Per table and file: rows loaded in the window ``(now - hours, now]``;
+    a naive ``now`` is taken as UTC."""
+    naive_utc = isinstance(now, dt.datetime) and now.tzinfo is None
+    end = F.lit(f"{now}Z" if naive_utc else str(now)).cast("timestamp")
     start = F.timestamp_add("HOUR", F.lit(-hours), end)
     frames = []
     for name, t in raw_tables.items():

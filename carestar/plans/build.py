@@ -105,7 +105,7 @@ class WarehouseBuild:
     # -- two-run dimensions ------------------------------------------------
     def _two_runs(self, spec: Scd2Spec, source: DataFrame, first: dt.date, second: dt.date,
                   name: str) -> DataFrame:
-        cutoff = F.lit(f"{first.isoformat()} 00:00:00").cast("timestamp")
+        cutoff = F.lit(f"{first.isoformat()} 00:00:00Z").cast("timestamp")
         run1 = source.where(F.col("load_time") < cutoff).select(*spec.columns)
         run2 = source.where(F.col("load_time") >= cutoff).select(*spec.columns)
         dim = self.wh.publish(name, dims.initial_load(run1, spec, first))
@@ -123,7 +123,7 @@ class WarehouseBuild:
     def physician_dim_two_runs(self) -> DataFrame:
         def make():
             rows = self.raw("drug_data")
-            cutoff = F.lit(f"{FIRST_RUN.isoformat()} 00:00:00").cast("timestamp")
+            cutoff = F.lit(f"{FIRST_RUN.isoformat()} 00:00:00Z").cast("timestamp")
             run1 = dims.extract_physicians(rows.where(F.col("load_time") < cutoff))
             run2 = dims.extract_physicians(rows.where(F.col("load_time") >= cutoff))
             dim = self.wh.publish("physician_dim_history", dims.initial_load(run1, PHYSICIAN, FIRST_RUN))

@@ -8,6 +8,7 @@ checkpoint folder and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from carestar.operators.dims import FACILITY, PATIENT, PHYSICIAN
 from carestar.operators.joins import lookup
 from carestar.operators.scd import scd2_replay
 from carestar.plans.build import WarehouseBuild
+from carestar.session import apply_job_conf
 from carestar.sources import bundles as bundle_src
 from carestar.sources.delimited import bad_csv_lines
 from carestar.sources.raw import RAW_TABLES, data_columns, read_raw
@@ -26,56 +28,77 @@ AUDIT_NOW = dt.datetime(2026, 6, 30, 0, 0, 0)
 AUDIT_HOURS = 24
 
 
+def job(fn):
+    """Run a job with the session settings every job relies on (UTC time
+    zone, JSON reading rules)."""
+    @functools.wraps(fn)
+    def run(spark: SparkSession, source_dir: str, *args, **kwargs) -> DataFrame:
+        apply_job_conf(spark)
+        return fn(spark, source_dir, *args, **kwargs)
+    return run
+
+
 def _build(spark: SparkSession, source_dir: str, label: str) -> WarehouseBuild:
     return WarehouseBuild(spark, source_dir, label=label)
 
 
 # -- bundles and extraction ------------------------------------------------------
 
+@job
 def load_bundles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the raw bundle table: whole document, id, type and entry count."""
     return _build(spark, source_dir, "load_bundles").bundles().select(
         "complete_raw", "patient_id", "resource_type", "entry_count")
 
 
+@job
 def flatten_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     return bundle_src.flatten_entries(_build(spark, source_dir, "flatten_entries").bundles())
 
 
+@job
 def extract_patients(spark: SparkSession, source_dir: str) -> DataFrame:
     return bundle_src.extract_patients(_build(spark, source_dir, "extract_patients").bundles())
 
 
+@job
 def extract_conditions(spark: SparkSession, source_dir: str) -> DataFrame:
     return bundle_src.extract_conditions(_build(spark, source_dir, "extract_conditions").bundles())
 
 
+@job
 def extract_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     return bundle_src.extract_claims(_build(spark, source_dir, "extract_claims").bundles())
 
 
+@job
 def adjudicate_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     claims = bundle_src.extract_claims(_build(spark, source_dir, "adjudicate_claims").bundles())
     return facts.adjudicate(claims).select("claim_id", "claim_status", "billed_amount",
                                            "paid_amount", "claim_decision")
 
 
+@job
 def extract_facilities(spark: SparkSession, source_dir: str) -> DataFrame:
     return dims.extract_facilities(read_raw(spark, source_dir, "hospital_cost"))
 
 
+@job
 def extract_physicians(spark: SparkSession, source_dir: str) -> DataFrame:
     return dims.extract_physicians(read_raw(spark, source_dir, "drug_data"))
 
 
+@job
 def classify_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
     return dims.classify_diagnoses(read_raw(spark, source_dir, "icd_codes"))
 
 
+@job
 def classify_diagnoses_alt(spark: SparkSession, source_dir: str) -> DataFrame:
     return dims.classify_diagnoses_alt(read_raw(spark, source_dir, "icd_codes"))
 
 
+@job
 def fiscal_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct fiscal year-end dates of the cost reports with calendar parts."""
     from carestar.functions import parse_us_date
@@ -83,6 +106,7 @@ def fiscal_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     return dims.calendar_rows(cost.select(parse_us_date("fiscal_year_end_date").alias("d")), "d")
 
 
+@job
 def backfill_fiscal_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the cost-report table with ``fiscal_year`` filled from the
     strictly parsed fiscal year-end date (a new table, never the stream's
@@ -96,28 +120,34 @@ def backfill_fiscal_year(spark: SparkSession, source_dir: str) -> DataFrame:
                           "load_time", "source_file")
 
 
+@job
 def capacity_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
     return facts.capacity_tiers(read_raw(spark, source_dir, "hospital_cost"))
 
 
 # -- dimensions --------------------------------------------------------------------
 
+@job
 def load_patient_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build(spark, source_dir, "load_patient_dim").patient_dim_two_runs()
 
 
+@job
 def load_facility_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build(spark, source_dir, "load_facility_dim").facility_dim_two_runs()
 
 
+@job
 def load_physician_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build(spark, source_dir, "load_physician_dim").physician_dim_two_runs()
 
 
+@job
 def load_diagnosis_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build(spark, source_dir, "load_diagnosis_dim").diagnosis_dim()
 
 
+@job
 def load_date_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build(spark, source_dir, "load_date_dim").date_dim()
 
@@ -133,6 +163,7 @@ def _file_runs(rows: DataFrame) -> DataFrame:
             .withColumn("as_of", F.to_date("__t")).drop("__t"))
 
 
+@job
 def patient_dim_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Patient history as if loaded once per load day, in order."""
     b = _build(spark, source_dir, "patient_dim_history_replay")
@@ -153,11 +184,13 @@ def _physician_history(b: WarehouseBuild) -> DataFrame:
     return b.wh.publish("physician_dim_replayed", scd2_replay(source, PHYSICIAN))
 
 
+@job
 def physician_dim_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Prescriber history as if loaded once per prescription file, in load order."""
     return _physician_history(_build(spark, source_dir, "physician_dim_history_replay"))
 
 
+@job
 def facility_dim_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Facility history as if loaded once per cost-report file, in load order."""
     b = _build(spark, source_dir, "facility_dim_history_replay")
@@ -166,6 +199,7 @@ def facility_dim_history_replay(spark: SparkSession, source_dir: str) -> DataFra
     return b.wh.publish("facility_dim_replayed", scd2_replay(source, FACILITY))
 
 
+@job
 def prescriber_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Prescribers with more than one version after the per-file replay."""
     dim = _physician_history(_build(spark, source_dir, "prescriber_changes"))
@@ -179,65 +213,80 @@ def prescriber_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- facts -----------------------------------------------------------------------
 
+@job
 def load_fact_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build(spark, source_dir, "load_fact_claims").fact_claims()
 
 
+@job
 def load_fact_drug_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build(spark, source_dir, "load_fact_drug_spend").fact_drug_spend()
 
 
+@job
 def load_fact_capacity(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build(spark, source_dir, "load_fact_capacity").fact_capacity()
 
 
 # -- marts -------------------------------------------------------------------------
 
+@job
 def claims_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build(spark, source_dir, "claims_summary").claims_summary()
 
 
+@job
 def claims_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build(spark, source_dir, "claims_by_month").claims_by_month()
 
 
+@job
 def monthly_claims_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """The documented user query: monthly totals in calendar order."""
     return marts.monthly_trend(_build(spark, source_dir, "monthly_claims_trend").claims_by_month())
 
 
+@job
 def drug_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build(spark, source_dir, "drug_analytics").drug_analytics()
 
 
+@job
 def capacity_kpi(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build(spark, source_dir, "capacity_kpi").capacity_kpi()
 
 
+@job
 def patient_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build(spark, source_dir, "patient_summary").patient_summary()
 
 
+@job
 def billed_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.billed_by_age_band(_build(spark, source_dir, "billed_by_age_band").claims_summary())
 
 
+@job
 def claims_by_decision(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.claims_by_decision(_build(spark, source_dir, "claims_by_decision").claims_summary())
 
 
+@job
 def benes_by_specialty(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.benes_by_specialty(_build(spark, source_dir, "benes_by_specialty").drug_analytics())
 
 
+@job
 def capacity_tier_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.capacity_tier_counts(_build(spark, source_dir, "capacity_tier_counts").capacity_kpi())
 
 
+@job
 def spend_by_drug_type(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.spend_by_drug_type(_build(spark, source_dir, "spend_by_drug_type").drug_analytics())
 
 
+@job
 def top_patients_by_billed(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
     return marts.top_patients_by_billed(
         _build(spark, source_dir, "top_patients_by_billed").patient_summary(), k)
@@ -245,6 +294,7 @@ def top_patients_by_billed(spark: SparkSession, source_dir: str, k: int = 100) -
 
 # -- claims reports --------------------------------------------------------------
 
+@job
 def orphan_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid claims whose patient reference matches no Patient resource."""
     b = _build(spark, source_dir, "orphan_claims")
@@ -254,6 +304,7 @@ def orphan_claims(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("claim_id", "patient_id_raw", "claim_date", "billed_amount"))
 
 
+@job
 def claim_resubmissions(spark: SparkSession, source_dir: str) -> DataFrame:
     claims = _build(spark, source_dir, "claim_resubmissions").claims()
     return (claims.groupBy("claim_id").agg(
@@ -263,6 +314,7 @@ def claim_resubmissions(spark: SparkSession, source_dir: str) -> DataFrame:
         .where(F.col("occurrences") > 1))
 
 
+@job
 def conditions_by_severity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recorded conditions per severity tier and chapter of the code list."""
     b = _build(spark, source_dir, "conditions_by_severity")
@@ -273,6 +325,7 @@ def conditions_by_severity(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_distinct("diagnosis_code").alias("distinct_codes"))
 
 
+@job
 def approx_unique_patients_by_month(spark: SparkSession, source_dir: str,
                                     relative_error: float = 0.02) -> DataFrame:
     """Claims and approximate distinct patients per claim month (HyperLogLog++)."""
@@ -301,17 +354,20 @@ _NATURAL_KEYS = {"patient_dim": "patient_id", "facility_dim": "provider_ccn", "p
 _VERSIONED = {"patient_dim", "facility_dim", "physician_dim"}
 
 
+@job
 def duplicate_natural_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     d = _two_run_dims(_build(spark, source_dir, "duplicate_natural_keys"))
     return quality.duplicate_natural_keys({n: (t, _NATURAL_KEYS[n]) for n, t in d.items()})
 
 
+@job
 def duplicate_key_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     d = _two_run_dims(_build(spark, source_dir, "duplicate_key_summary"))
     return quality.duplicate_key_summary(
         {n: (t, _NATURAL_KEYS[n], n in _VERSIONED) for n, t in d.items()})
 
 
+@job
 def current_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _build(spark, source_dir, "current_row_counts")
     tables = _two_run_dims(b)
@@ -320,6 +376,7 @@ def current_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.current_row_counts(tables)
 
 
+@job
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _build(spark, source_dir, "table_row_counts")
     return quality.table_row_counts({
@@ -332,6 +389,7 @@ def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         "gold_patient_summary": b.patient_summary()})
 
 
+@job
 def fact_key_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _build(spark, source_dir, "fact_key_coverage")
     return quality.fact_key_coverage({
@@ -340,6 +398,7 @@ def fact_key_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
         "fact_capacity": (b.fact_capacity(), ["facility_sk", "date_sk"])})
 
 
+@job
 def dimension_join_match_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _build(spark, source_dir, "dimension_join_match_counts")
     fc, fd, fk = b.fact_claims(), b.fact_drug_spend(), b.fact_capacity()
@@ -354,6 +413,7 @@ def dimension_join_match_counts(spark: SparkSession, source_dir: str) -> DataFra
         ("fact_capacity", fk, "date_sk", "date_dim", b.date_dim(), "date_sk")])
 
 
+@job
 def source_vs_target_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _build(spark, source_dir, "source_vs_target_counts")
 
@@ -370,11 +430,13 @@ def source_vs_target_counts(spark: SparkSession, source_dir: str) -> DataFrame:
             .unionByName(pair("patients", b.patients(), b.patient_dim())))
 
 
+@job
 def patient_key_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _build(spark, source_dir, "patient_key_cardinality")
     return quality.patient_key_cardinality(b.fact_claims(), b.patient_dim())
 
 
+@job
 def key_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _build(spark, source_dir, "key_ranges")
     fk = b.fact_capacity()
@@ -383,42 +445,51 @@ def key_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
             .unionByName(quality.key_range(b.capacity_kpi(), "fiscal_year", "kpi_fiscal_year")))
 
 
+@job
 def null_age_band_count(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _build(spark, source_dir, "null_age_band_count")
     return quality.null_age_band_count(b.patient_dim(), b.fact_claims())
 
 
+@job
 def join_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _build(spark, source_dir, "join_fanout")
     return quality.join_fanout(b.raw("drug_data"), b.physician_dim())
 
 
+@job
 def extreme_cost_count(spark: SparkSession, source_dir: str, threshold: int = 10_000_000) -> DataFrame:
     return quality.extreme_cost_count(read_raw(spark, source_dir, "drug_data"), threshold)
 
 
+@job
 def top_drug_costs(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     return quality.top_drug_costs(read_raw(spark, source_dir, "drug_data"), k)
 
 
+@job
 def drug_cost_outliers(spark: SparkSession, source_dir: str, threshold: int = 100_000_000,
                        k: int = 10) -> DataFrame:
     return quality.drug_cost_outliers(read_raw(spark, source_dir, "drug_data"), threshold, k)
 
 
+@job
 def top_cost_per_claim(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     return quality.top_cost_per_claim(read_raw(spark, source_dir, "drug_data"), k)
 
 
+@job
 def latest_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.latest_loads(read_raw(spark, source_dir, "drug_data"))
 
 
+@job
 def facilities_with_several_current_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _build(spark, source_dir, "facilities_with_several_current_rows")
     return quality.facilities_with_several_current_rows(b.facility_dim_two_runs())
 
 
+@job
 def preview_table(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     """Up to n raw prescription rows, in no particular order (a sample look)."""
     return (read_raw(spark, source_dir, "drug_data")
@@ -426,11 +497,13 @@ def preview_table(spark: SparkSession, source_dir: str, n: int = 10) -> DataFram
             .limit(n))
 
 
+@job
 def load_history(spark: SparkSession, source_dir: str, now: dt.datetime = AUDIT_NOW,
                  hours: int = AUDIT_HOURS) -> DataFrame:
     return quality.load_history({t: read_raw(spark, source_dir, t) for t in RAW_TABLES}, now, hours)
 
 
+@job
 def ingest_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     from carestar.sources.raw import FEED_TABLES
     return quality.ingest_backlog(
@@ -438,17 +511,20 @@ def ingest_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
         {feed: read_raw(spark, source_dir, t) for feed, t in FEED_TABLES.items()})
 
 
+@job
 def repeated_raw_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.repeated_raw_rows(
         {t: (read_raw(spark, source_dir, t), list(data_columns(t))) for t in RAW_TABLES})
 
 
+@job
 def skipped_json_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Files the document load skips, with their document and malformed counts."""
     checked = bundle_src.document_checks(read_raw(spark, source_dir, "bundle_docs"))
     return bundle_src.bad_files(checked)
 
 
+@job
 def quarantine_bad_csv_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write landed CSV lines with broken quoting to a quarantine table."""
     b = _build(spark, source_dir, "quarantine_bad_csv_rows")
@@ -457,6 +533,7 @@ def quarantine_bad_csv_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- added reports ---------------------------------------------------------------
 
+@job
 def facility_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Facilities whose control type or bed count changed across cost-report
     files (per-file replay), with their versions and first/last load dates."""
@@ -472,6 +549,7 @@ def facility_changes(spark: SparkSession, source_dir: str) -> DataFrame:
         .where(F.col("distinct_states") > 1))
 
 
+@job
 def claim_status_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each claim status as written, the decision it maps to, and how many
     valid claims and how much billing carry it; shows statuses such as
@@ -482,6 +560,7 @@ def claim_status_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sum("billed_amount").cast("decimal(38,0)").alias("total_billed"))
 
 
+@job
 def unparseable_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per measure of the raw prescription rows: values present, values that
     are not plain numbers (and so drop out of every sum), and how many of

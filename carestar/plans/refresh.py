@@ -101,6 +101,7 @@ def _raw_batch(spark: SparkSession, source_dir: str, where=None) -> dict[str, Da
 
 def warehouse_full_refresh(spark: SparkSession, source_dir: str, as_of: dt.date = SECOND_RUN) -> DataFrame:
     """Build the whole warehouse from all landed rows in one run."""
+    apply_job_conf(spark)
     wh = Warehouse(spark, new_run_root(spark, "warehouse_full_refresh"))
     return run_batch(spark, wh, _raw_batch(spark, source_dir), as_of)
 
@@ -109,8 +110,9 @@ def warehouse_incremental_refresh(spark: SparkSession, source_dir: str,
                                   cutoff: dt.date = FIRST_RUN) -> DataFrame:
     """A scheduled pair of runs: rows loaded before ``cutoff`` first, then
     only the rows loaded since, applied to the stored warehouse."""
+    apply_job_conf(spark)
     wh = Warehouse(spark, new_run_root(spark, "warehouse_incremental_refresh"))
-    boundary = F.lit(f"{cutoff.isoformat()} 00:00:00").cast("timestamp")
+    boundary = F.lit(f"{cutoff.isoformat()} 00:00:00Z").cast("timestamp")
     run_batch(spark, wh, _raw_batch(spark, source_dir, F.col("load_time") < boundary), cutoff)
     return run_batch(spark, wh, _raw_batch(spark, source_dir, F.col("load_time") >= boundary),
                      SECOND_RUN)
