@@ -248,3 +248,15 @@ def repeated_raw_rows(raw_tables: dict[str, tuple[DataFrame, list[str]]]) -> Dat
             F.lit(name).alias("table_name"), "source_file", "total_rows",
             F.coalesce(F.col("repeat_rows"), F.lit(0)).cast("bigint").alias("repeat_rows")))
     return _union(frames)
+
+
+def load_log_audit(load_log: DataFrame, now: dt.datetime | str, hours: int = 24) -> DataFrame:
+    """Files the streams loaded in the window ``(now - hours, now]``, from
+    their load log: feed, file, load time, rows loaded and rejected, status;
+    newest first. A naive ``now`` is taken as UTC."""
+    naive_utc = isinstance(now, dt.datetime) and now.tzinfo is None
+    end = F.lit(f"{now}Z" if naive_utc else str(now)).cast("timestamp")
+    start = F.timestamp_add("HOUR", F.lit(-hours), end)
+    return (load_log.where((F.col("load_time") > start) & (F.col("load_time") <= end))
+            .select("feed", "source_file", "load_time", "rows_loaded", "rows_rejected", "status")
+            .orderBy(F.col("load_time").desc(), "feed", "source_file"))
