@@ -37,3 +37,15 @@ def test_drug_mart_pre_aggregates_and_broadcasts_prescribers(spark, small_dir, t
     first_agg = next(line for line in plan.splitlines()
                      if line.startswith("Keys") and "prscrbr_npi" in line)
     assert "brnd_name" in first_agg and "gnrc_name" in first_agg
+
+
+def test_claims_never_shuffle_on_constant_keys(spark, small_dir):
+    from carestar.plans.build import WarehouseBuild
+    b = WarehouseBuild(spark, small_dir, root=None, label="plan-test")
+    plan = _plan(marts.claims_summary(b.fact_claims(), b.patient_dim(), b.date_dim(),
+                                      b.facility_dim(), b.diagnosis_dim()))
+    # Every dimension lookup is a broadcast join; claims are only shuffled by
+    # the summary's own grouping columns.
+    assert plan.count("BroadcastHashJoin") >= 4
+    assert "SortMergeJoin" not in plan
+    assert "hashpartitioning(facility_sk" not in plan and "hashpartitioning(diag_sk" not in plan
