@@ -42,7 +42,7 @@ def main(argv: list[str] | None = None) -> None:
         from carestar.plans.warehouse import Warehouse
         where = F.col("load_time") > F.lit(args.since).cast("timestamp") if args.since else None
         counts = run_batch(spark, Warehouse(spark, args.warehouse), _raw_batch(spark, args.source, where),
-                           dt.date.fromisoformat(args.as_of))
+                           dt.date.fromisoformat(args.as_of), raw_tables=_raw_batch(spark, args.source))
         counts.show(truncate=False)
     elif args.command == "report":
         from carestar.plans import jobs

@@ -43,11 +43,20 @@ def _append_keyed(wh: Warehouse, name: str, rows: DataFrame, sk: str, columns) -
 
 
 def run_batch(spark: SparkSession, wh: Warehouse, batch: dict[str, DataFrame], as_of: dt.date,
-              drug_spend_as_of: dt.date | None = None) -> DataFrame:
-    """Apply one batch of raw rows to the warehouse; returns table row counts."""
+              drug_spend_as_of: dt.date | None = None,
+              raw_tables: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Apply one batch of raw rows to the warehouse; returns table row counts.
+
+    ``raw_tables`` are the raw tables as loaded so far (this batch included),
+    which the drug and capacity marts read whole. When the caller has no raw
+    layer of its own, leave it out: the batch is then appended to raw copies
+    kept in the warehouse.
+    """
     apply_job_conf(spark)
-    for name in RAW_TABLES:
-        wh.append(f"raw_{name}", batch[name])
+    if raw_tables is None:
+        for name in RAW_TABLES:
+            wh.append(f"raw_{name}", batch[name])
+        raw_tables = {name: wh.read(f"raw_{name}") for name in RAW_TABLES}
     documents = bundle_src.loaded_documents(
         batch["bundle_docs"], stage=lambda df: wh.publish("documents_checked", df))
     new_bundles = wh.publish("patient_raw_batch", bundle_src.bundle_rows(documents))
@@ -74,8 +83,8 @@ def run_batch(spark: SparkSession, wh: Warehouse, batch: dict[str, DataFrame], a
     fact_capacity = _append_keyed(wh, "fact_capacity", facts.capacity_fact_rows(
         batch["hospital_cost"], facility_dim, date_dim), "capacity_sk", CAPACITY_COLUMNS)
 
-    raw_drug = wh.read("raw_drug_data")
-    raw_cost = wh.read("raw_hospital_cost")
+    raw_drug = raw_tables["drug_data"]
+    raw_cost = raw_tables["hospital_cost"]
     summary = wh.publish("gold_claims_summary", marts.claims_summary(
         fact_claims, patient_dim, date_dim, facility_dim, diagnosis_dim))
     tables = {
@@ -103,7 +112,8 @@ def warehouse_full_refresh(spark: SparkSession, source_dir: str, as_of: dt.date
     """Build the whole warehouse from all landed rows in one run."""
     apply_job_conf(spark)
     wh = Warehouse(spark, new_run_root(spark, "warehouse_full_refresh"))
-    return run_batch(spark, wh, _raw_batch(spark, source_dir), as_of)
+    raw = _raw_batch(spark, source_dir)
+    return run_batch(spark, wh, raw, as_of, raw_tables=raw)
 
 
 def warehouse_incremental_refresh(spark: SparkSession, source_dir: str,
@@ -113,6 +123,7 @@ def warehouse_incremental_refresh(spark: SparkSession, source_dir: str,
     apply_job_conf(spark)
     wh = Warehouse(spark, new_run_root(spark, "warehouse_incremental_refresh"))
     boundary = F.lit(f"{cutoff.isoformat()} 00:00:00Z").cast("timestamp")
-    run_batch(spark, wh, _raw_batch(spark, source_dir, F.col("load_time") < boundary), cutoff)
+    earlier = _raw_batch(spark, source_dir, F.col("load_time") < boundary)
+    run_batch(spark, wh, earlier, cutoff, raw_tables=earlier)
     return run_batch(spark, wh, _raw_batch(spark, source_dir, F.col("load_time") >= boundary),
-                     SECOND_RUN)
+                     SECOND_RUN, raw_tables=_raw_batch(spark, source_dir))
