@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestar.llm import byte_bpe, digest_merge, language_id, packing, pseudonyms, quality_rules, secrets, simhash
+from carestar.llm import byte_bpe, digest_merge, language_id, packing, pseudonyms, quality_rules, secrets, simhash, suffix_tree
 from carestar.session import new_run_root
 
 JSON_VOCABULARY = "byte_bpe_50k.json"
@@ -52,6 +52,16 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
                         _listed(F.col("spans")).alias("spans"))
 
 
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of all documents under a suffix tree learned from four fifths of them."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    held_out = _fold(F.col("doc_id"), 5) == 1
+    model = suffix_tree.fit(docs.where(~held_out))
+    return suffix_tree.score(docs, model).select(
+        F.col("id").alias("doc_id"), (_fold(F.col("id"), 5) == 1).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents encoded by the multilingual ranks and decoded again, as digests."""
     ranks = tokenizer_path(MULTILINGUAL_RANKS)
