@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestar.llm import byte_bpe, digest_merge, language_id, packing, pseudonyms, quality_rules, secrets, simhash, suffix_tree
+from carestar.llm import byte_bpe, digest_merge, language_id, packing, passages, pseudonyms, quality_rules, secrets, simhash, suffix_tree
 from carestar.session import new_run_root
 
 JSON_VOCABULARY = "byte_bpe_50k.json"
@@ -52,6 +52,12 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
                         _listed(F.col("spans")).alias("spans"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has too, edits allowed."""
+    found = passages.repeated_passages(documents(spark, folder))
+    return found.select(F.col("id").alias("doc_id"), "start", "end", F.col("sources").alias("source_doc_ids"))
+
+
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of all documents under a suffix tree learned from four fifths of them."""
     docs = documents(spark, folder).select("doc_id", "text")

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +18,31 @@ def byte_texts(column: pa.Array) -> list[bytes]:
     return column.cast(pa.binary()).fill_null(b"").to_pylist()
 
 
+def tokenise(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All words of a batch in order, each one's text number, and words per text."""
+    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.string()).fill_null("")))
+    words, text = pieces.flatten(), pc.list_parent_indices(pieces)
+    filled = pc.greater(pc.binary_length(words), 0)
+    text = text.filter(filled).to_numpy()
+    return words.filter(filled), text, np.bincount(text, minlength=len(texts))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Recut a stream sorted by ``key`` so that no group spans two batches."""
+    open_ = None
+    for batch in batches:
+        if open_ is not None:
+            batch = pa.concat_batches([open_, batch])
+        if batch.num_rows:
+            keys = batch[key].to_numpy()
+            start = int(np.searchsorted(keys, keys[-1]))
+            if start:
+                yield batch.slice(0, start)
+            open_ = batch.slice(start)
+    if open_ is not None:
+        yield open_
+
+
 def stored(frame: DataFrame, label: str) -> DataFrame:
     """Write a frame to the shared work folder and read it back.
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from carestar.llm.rows import stored
+from carestar.llm.rows import stored, tokenise
 
 # Shares of all tokens. A context, and every symbol in it, has at least the
 # first; a successor that a context lists has at least the second with it. The
@@ -27,15 +27,6 @@ MAX_DEPTH = 3
 END = ""
 
 
-def tokenise(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """All words of a batch in order, each one's text number, and words per text."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.string()).fill_null("")))
-    words, text = pieces.flatten(), pc.list_parent_indices(pieces)
-    filled = pc.greater(pc.binary_length(words), 0)
-    text = text.filter(filled).to_numpy()
-    return words.filter(filled), text, np.bincount(text, minlength=len(texts))
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words, _, _ = tokenise(batch["text"])
