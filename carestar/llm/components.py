@@ -17,8 +17,8 @@ def components(edges: DataFrame) -> DataFrame:
     every node that is not its own root. Each round links the larger
     neighbours of a node to its smallest one, then the smaller ones, which
     takes a logarithmic number of rounds on long chains. No round holds a
-    node's neighbours together: minima are combined before the shuffle, and a
-    node with very many neighbours only widens a join that Spark can split.
+    node's neighbours together: minima are combined before the shuffle and stored, so
+    that a node with very many neighbours only widens a join that Spark can split.
     Rounds are stored, so a lost executor costs one round at most.
     """
     current = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
@@ -30,10 +30,12 @@ def components(edges: DataFrame) -> DataFrame:
             return current.select(F.col("a").alias("node"), F.col("b").alias("root"))
         before = state
         both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        lowest = stored(both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low")),
+                        "lowest")
         large = (both.join(lowest, "a").where("b > a")
                  .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        large = stored(large, "links")
+        lowest = stored(large.groupBy("a").agg(F.min("b").alias("low")), "lowest")
         small = (large.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .unionByName(lowest.select("a", F.col("low").alias("b"))))
         current = stored(small.distinct(), "links")
