@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from carestar.llm.rows import small_batches
 from carestar.llm.tokens import SPLIT_PATTERN, read_ranks
 
 # A token is a row with its word, byte position, byte length and id. Each turn
@@ -39,7 +40,8 @@ WITH RECURSIVE tokens(word, pos, len, id, live) AS (
     FROM pairs p JOIN best ON p.word = best.word
     WHERE best.pos IS NULL OR p.pos <> best.pos + best.len)
 )
-SELECT word, list(id ORDER BY pos) AS ids FROM tokens WHERE NOT live GROUP BY word ORDER BY word
+SELECT word, list(id) AS ids FROM (SELECT word, id FROM tokens WHERE NOT live ORDER BY word, pos)
+GROUP BY word ORDER BY word
 """
 
 # The same for very long words, where one pair a turn would take too many
@@ -74,25 +76,28 @@ WHERE turn = last GROUP BY word ORDER BY word
 # Pieces are stored with one character a byte, so that text functions apply.
 DECODE = """
 SELECT doc, string_agg(piece, '') AS text
-FROM (SELECT doc, piece FROM ids JOIN vocabulary USING (id) ORDER BY doc, pos)
+FROM (SELECT doc, piece FROM ids JOIN vocabulary USING (id) ORDER BY pos)
 GROUP BY doc ORDER BY doc
 """
 
 LONG_WORD = 48
-WORDS_A_QUERY = 50_000
-CACHED_WORDS = 750_000
-BATCH_CHARS = 4_000_000
+WORDS_A_QUERY = 25_000
+CACHED_WORDS = 500_000
+BATCH_BYTES = 3_000_000
 
 
-def cut_at_spaces(text: str) -> list[str]:
-    """Pieces whose words can be split apart from each other's.
+def cut_at_spaces(texts: pa.Array) -> pa.ListArray:
+    """Pieces of each text whose words can be split apart from each other's.
 
     A blank between two characters that are no white space always starts a
-    word, whatever stands before it.
+    word, whatever stands before it. Not all such blanks are found, as matches
+    don't overlap; a piece then just holds a few words.
     """
-    if "\0" not in text and not re.search(r"\s\s", text):
-        return text.replace(" ", "\0 ").split("\0")
-    return re.split(r"(?<=\S)(?= \S)", text)
+    # A character that none of the texts has marks the cuts.
+    mark = next(char for char in map(chr, range(0xE000, 0x10FFFE))
+                if not pc.any(pc.match_substring(texts, char)).as_py())
+    filled = r"([^\s\v\p{Z}\x{1c}-\x{1f}\x{85}])"
+    return pc.split_pattern(pc.replace_substring_regex(texts, f"{filled} {filled}", rf"\1{mark} \2"), mark)
 
 
 class WordMerger:
@@ -105,6 +110,7 @@ class WordMerger:
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.known: dict[str, bytes] = {}
+        self.met_again: set[str] = set()
         self.database = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         self.load("merges", np.array(pairs, np.int32).reshape(-1, 3).T, ["left_id", "right_id", "merged"])
         self.load("vocabulary", [np.array(list(ranks.values()), np.int32), [t.decode("latin-1") for t in ranks]],
@@ -131,28 +137,44 @@ class WordMerger:
             ends = (4 * ids.offsets.to_numpy()).tolist()
             self.known.update((w, packed[a:b]) for w, a, b in zip(part, ends, ends[1:]))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. Every distinct word is merged once."""
-        pieces = [cut_at_spaces(text) for text in texts]
-        words = {piece: self.split(piece) for piece in set().union(*pieces)}
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = {word for found in words.values() for word in found} - self.known.keys()
+            # Most words occur once; only those that came back are worth their room.
+            self.known = {word: self.known[word] for word in self.met_again}
+            self.met_again = set()
+        known = self.known
+        cuts = cut_at_spaces(texts)
+        pieces = cuts.flatten().dictionary_encode()
+        distinct = pieces.dictionary.to_pylist()
+        words = {piece: self.split(piece) for piece in distinct if piece not in known}
+        used = set(distinct).union(*words.values())
+        self.met_again |= used & known.keys()
+        new = used - known.keys() - words.keys()
+        new.update(word for word, found in words.items() if found == [word])
         self.merge([w for w in new if len(w) <= LONG_WORD], MERGE_WORDS)
         self.merge([w for w in new if len(w) > LONG_WORD], MERGE_LONG_WORDS)
-        known = self.known
-        ids = {piece: b"".join([known[word] for word in found]) for piece, found in words.items()}
-        return [b"".join([ids[piece] for piece in cut]) for cut in pieces]
-
-    def decode(self, encoded: list[bytes]) -> list[bytes]:
+        known.update([(piece, b"".join([known[word] for word in found])) for piece, found in words.items()
+                      if len(found) != 1])
+        ids = pa.array([known[piece] for piece in distinct], pa.large_binary()).take(pieces.indices)
+        for piece in new.union(words):
+            if len(piece) > LONG_WORD:
+                del known[piece]
+        # A text's pieces follow each other, so its ids are one stretch of the same buffer.
+        _, ends, data = ids.buffers()
+        ends = np.frombuffer(ends, np.int64)[cuts.offsets.to_numpy()]
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends), data]).cast(pa.binary())
+
+    def decode(self, encoded: pa.Array) -> pa.Array:
         """The bytes that each sequence of ids stands for."""
+        encoded = encoded.to_pylist()
         lengths = [len(ids) // 4 for ids in encoded]
         ids = np.frombuffer(b"".join(encoded), "<u4").astype(np.int32)
         self.load("ids", [np.repeat(np.arange(len(encoded), dtype=np.int32), lengths),
                           np.arange(len(ids), dtype=np.int64), ids], ["doc", "pos", "id"])
         found = self.database.sql(DECODE).to_arrow_table()
         texts = dict(zip(found["doc"].to_pylist(), found["text"].to_pylist()))
-        return [texts.get(doc, "").encode("latin-1") for doc in range(len(encoded))]
+        return pa.array([texts.get(doc, "").encode("latin-1") for doc in range(len(encoded))], pa.binary())
 
 
 @lru_cache(maxsize=1)
@@ -161,25 +183,11 @@ def merger(path: str) -> WordMerger:
     return WordMerger(path)
 
 
-def _parts(texts: list) -> Iterator[slice]:
-    """Slices of a batch that hold a bounded amount of text, or one long text."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= BATCH_CHARS:
-            yield slice(start, i + 1)
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield slice(start, len(texts))
-
-
 def _apply(batches: Iterator[pa.RecordBatch], ranks: str, action: str) -> Iterator[pa.RecordBatch]:
     apply = getattr(merger(ranks), action)
-    for batch in batches:
-        values = batch["value"].fill_null("" if action == "encode" else b"").to_pylist()
-        for part in _parts(values):
-            yield pa.RecordBatch.from_arrays(
-                [batch["row"][part], pa.array(apply(values[part]), pa.binary())], ["row", "value"])
+    for batch in small_batches(batches, BATCH_BYTES):
+        values = batch["value"].fill_null("" if action == "encode" else b"")
+        yield pa.RecordBatch.from_arrays([batch["row"], apply(values)], ["row", "value"])
 
 
 def _mapped(docs: DataFrame, column: str, result: str, ranks: str, action: str) -> DataFrame:

@@ -27,6 +27,14 @@ def tokenise(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words.filter(filled), text, np.bincount(text, minlength=len(texts))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """Cut batches into parts of about ``size`` bytes, to bound what a task holds while it works on one."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * size // max(1, batch.nbytes))
+        for start in range(0, max(1, batch.num_rows), rows):
+            yield batch.slice(start, rows)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Recut a stream sorted by ``key`` so that no group spans two batches."""
     open_ = None

@@ -2,6 +2,7 @@ import os
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -27,14 +28,14 @@ def reference():
 @given(texts=st.lists(TEXT, min_size=1, max_size=20))
 def test_merging_in_sql_equals_the_library(reference, texts):
     merger = byte_bpe.merger(RANKS)
-    encoded = merger.encode(texts)
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [reference.encode_ordinary(t) for t in texts]
-    assert merger.decode(encoded) == [t.encode() for t in texts]
+    encoded = merger.encode(pa.array(texts, pa.string()))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded.to_pylist()] == [reference.encode_ordinary(t) for t in texts]
+    assert merger.decode(encoded).to_pylist() == [t.encode() for t in texts]
 
 
 @pytest.mark.parametrize("word", ["a" * 3001, "ab" * 900, "=" * 4000, " " * 5000 + "x", "vielleichtdochnicht" * 40])
 def test_very_long_words(reference, word):
-    ids = np.frombuffer(byte_bpe.merger(RANKS).encode([word])[0], "<u4").tolist()
+    ids = np.frombuffer(byte_bpe.merger(RANKS).encode(pa.array([word]))[0].as_py(), "<u4").tolist()
     assert ids == reference.encode_ordinary(word)
 
 
