@@ -51,13 +51,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS,
     """``broadcast(df)`` if ``df`` is provably small, else None.
 
     The row limit is the smaller of ``max_rows`` and what ``max_bytes``
-    holds at the schema's estimated row size. The count stops after the
-    limit plus one row, so checking a large dimension costs no more than
-    reading that many rows.
+    holds at the schema's estimated row size. Rows are counted where they are
+    read; of a stored dimension that takes the file footers alone.
     """
     limit = max(0, min(max_rows, max_bytes // row_bytes(df)))
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else None
+    return F.broadcast(df) if df.count() <= limit else None
 
 
 def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,

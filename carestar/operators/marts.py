@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestar.functions import capacity_tier, drug_type, parse_number, safe_pct
+from carestar.functions import capacity_tier, drug_type, parse_number, parse_us_date, safe_pct
 from carestar.functions.numbers import WHOLE
 from carestar.operators.dims import current
+from carestar.operators.facts import capacity_measures
 from carestar.operators.joins import lookup
 
 SUMMARY_GROUPS = ("year", "month", "quarter", "month_name", "claim_decision", "gender",
@@ -172,3 +173,43 @@ def top_patients_by_billed(patient_mart: DataFrame, k: int = 100) -> DataFrame:
                                  F.col("total_claims").desc())
             .limit(k)
             .select("patient_id", "total_claims", "total_billed", "total_paid", "total_denied"))
+
+
+def drug_spend_by_state(fact_drug_spend: DataFrame, physician_dim: DataFrame) -> DataFrame:
+    """The drug-spend fact by the prescriber's state and the type of drug.
+
+    Rows are summed for each prescriber before states are looked up, so that
+    the join sees a few rows a prescriber instead of every prescription.
+    """
+    sums = ("total_claims", "total_drug_cost", "total_benes")
+    each = (fact_drug_spend.groupBy("physician_sk", drug_type(F.col("brand_name"), F.col("generic_name")).alias("drug_type"))
+            .agg(F.count("*").alias("fact_rows"), *(F.sum(c).alias(c) for c in sums)))
+    prescribers = physician_dim.select(F.col("physician_sk").alias("__sk"), F.col("prscrbr_state").alias("state"), "npi")
+    return (lookup(each, prescribers, "physician_sk", "__sk").groupBy("state", "drug_type")
+            .agg(F.sum("fact_rows").alias("fact_rows"), F.count_distinct("npi").alias("prescribers"),
+                 *(F.sum(c).cast(WHOLE).alias(c) for c in sums)))
+
+
+def capacity_by_fiscal_year(hospital_cost: DataFrame) -> DataFrame:
+    """Beds and facilities by the fiscal year of each cost report and its capacity tier."""
+    reports = (hospital_cost.select("provider_ccn", F.year(parse_us_date("fiscal_year_end_date")).alias("fiscal_year"),
+                                    parse_number("number_of_beds").alias("beds"))
+               .where("beds is not null").withColumns(capacity_measures(F.col("beds"))))
+    return (reports.groupBy("fiscal_year", capacity_tier(F.col("occupancy_pct")).alias("capacity_tier"))
+            .agg(F.count("*").alias("reports"), F.count_distinct("provider_ccn").alias("facilities"),
+                 *(F.sum(c).cast(WHOLE).alias(c) for c in ("staffed_beds", "occupied_beds"))))
+
+
+def current_claims(adjudicated: DataFrame, billed_cents: str = "billed_cents") -> DataFrame:
+    """The latest submission of every claim, and how many there were.
+
+    Submissions that were loaded together are ordered by their other fields, so
+    the choice doesn't depend on the order of rows. Maxima are combined before
+    the shuffle, however often a claim was sent.
+    """
+    order = ("load_time", "claim_status", "claim_date", billed_cents, "patient_id_raw")
+    latest = F.max(F.struct(*order, "claim_decision", "billed_amount", "paid_amount")).alias("latest")
+    return (adjudicated.groupBy("claim_id").agg(latest, F.count("*").alias("submissions"))
+            .select("claim_id", *(f"latest.{c}" for c in ("patient_id_raw", "claim_date", "claim_status", "claim_decision",
+                                                          "billed_amount", "paid_amount")),
+                    "submissions", F.col("latest.load_time").alias("last_loaded")))

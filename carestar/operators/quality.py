@@ -169,8 +169,9 @@ def top_cost_per_claim(drug_data: DataFrame, k: int = 10) -> DataFrame:
 
 
 def latest_loads(raw: DataFrame) -> DataFrame:
-    return raw.select("source_file", "load_time").orderBy(
-        F.col("load_time").desc(), F.col("source_file").asc())
+    # All rows of a file tie; the hash lets Spark sort them in many tasks.
+    return raw.orderBy(F.col("load_time").desc(), F.col("source_file").asc(),
+                       F.xxhash64("prscrbr_npi", "brnd_name", "gnrc_name")).select("source_file", "load_time")
 
 
 def facilities_with_several_current_rows(facility_dim: DataFrame) -> DataFrame:

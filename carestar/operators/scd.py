@@ -138,7 +138,8 @@ def scd2_replay(source: DataFrame, spec: Scd2Spec, run_col: str = "run",
         "left_semi").select(key, "__run").withColumn("__survives", F.lit(True))
     runs = (per_run.join(hit, [key, "__run"], "left")
             .withColumn("__insert", F.col("__survives").isNull()))
-    following = by_key.rowsBetween(1, Window.unboundedFollowing)
+    # Read backwards, so that the frame grows by a row at a time.
+    following = Window.partitionBy(key).orderBy(F.desc("__run")).rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.select(
         key, "__run", "__insert",
         F.lead("__as_of").over(by_key).alias("__next_as_of"),

@@ -286,6 +286,26 @@ def spend_by_drug_type(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.spend_by_drug_type(_build(spark, source_dir, "spend_by_drug_type").drug_analytics())
 
 
+@job
+def drug_spend_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish drug spend by prescriber state and drug type."""
+    b = _build(spark, source_dir, "drug_spend_by_state")
+    return b.wh.publish("gold_drug_spend_by_state", marts.drug_spend_by_state(b.fact_drug_spend(), b.physician_dim()))
+
+
+@job
+def capacity_by_fiscal_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Beds and facilities per fiscal year, also of years without claims."""
+    return marts.capacity_by_fiscal_year(read_raw(spark, source_dir, "hospital_cost"))
+
+
+@job
+def current_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every claim once, as last submitted."""
+    claims = _build(spark, source_dir, "current_claims").claims()
+    return marts.current_claims(facts.adjudicate(claims.withColumn("billed_cents", F.col("billed_amount"))))
+
+
 @job
 def top_patients_by_billed(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
     return marts.top_patients_by_billed(
@@ -327,13 +347,17 @@ def conditions_by_severity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 @job
 def approx_unique_patients_by_month(spark: SparkSession, source_dir: str,
-                                    relative_error: float = 0.02) -> DataFrame:
-    """Claims and approximate distinct patients per claim month (HyperLogLog++)."""
+                                    sketch_bits: int = 14) -> DataFrame:
+    """Claims and approximate distinct patients per claim month.
+
+    The sketches have 2**``sketch_bits`` slots: an error of about 0.8%, and
+    next to none in months with few patients.
+    """
     claims = _build(spark, source_dir, "approx_unique_patients_by_month").claims()
     return (claims.where(F.col("claim_date").isNotNull())
             .groupBy(F.year("claim_date").alias("year"), F.month("claim_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("claims"),
-                 F.approx_count_distinct("patient_id_raw", relative_error).cast("double")
+                 F.hll_sketch_estimate(F.hll_sketch_agg("patient_id_raw", F.lit(sketch_bits))).cast("double")
                  .alias("approx_patients")))
 
 

@@ -29,7 +29,12 @@ _END = "\u0000end of document\u0000"
 _END_LITERAL = '"\\u0000end of document\\u0000"'
 
 
-def parse_document(text: Column) -> tuple[Column, Column]:
+# Shorter texts always fit into a variant (128 MiB), whose arrays of short
+# numbers take up to three times the room of their text.
+_SURELY_FITS = 32 << 20
+
+
+def parse_document(text: Column, source: Column | None = None) -> tuple[Column, Column]:
     """(variant, is_valid) of a document's text.
 
     Valid means the whole text is exactly one JSON value, surrounding white
@@ -38,8 +43,15 @@ def parse_document(text: Column) -> tuple[Column, Column]:
     only if that array parses with the marker as its second and last
     element (trailing content, a second value or an early closing bracket in
     the text all break that).
+
+    A valid document that is too large for a variant is not malformed: it
+    stops the load with an error that names its file, if ``source`` gives it.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _END_LITERAL + "]")))
+    closed = F.concat(F.lit("["), text, F.lit("," + _END_LITERAL + "]"))
+    too_large = ((F.octet_length(text) > _SURELY_FITS)
+                 & (F.get_json_object(closed, "$[1]") == _END) & F.get_json_object(closed, "$[2]").isNull())
+    wrapped = F.coalesce(F.try_parse_json(closed), F.when(too_large, F.raise_error(F.concat(
+        F.lit("A valid JSON document is too large to load: "), F.lit("") if source is None else source)).cast("variant")))
     doc = F.try_variant_get(wrapped, "$[0]", "variant")
     valid = (wrapped.isNotNull()
              & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END))
@@ -49,9 +61,8 @@ def parse_document(text: Column) -> tuple[Column, Column]:
 
 def document_checks(bundle_docs: DataFrame) -> DataFrame:
     """Each landed document with its parsed value and validity flag."""
-    doc, ok = parse_document(F.col("raw_json"))
-    return bundle_docs.select("source_file", "load_time", "raw_json",
-                              doc.alias("doc"), ok.alias("valid"))
+    doc, ok = parse_document(F.col("raw_json"), F.col("source_file"))
+    return bundle_docs.select("source_file", "load_time", doc.alias("doc"), ok.alias("valid"))
 
 
 def bad_files(checked: DataFrame) -> DataFrame:

@@ -51,10 +51,15 @@ def read_raw(spark: SparkSession, folder: str, name: str, spread: bool = True) -
     return spread_small(df) if spread else df
 
 
+# Larger tables have enough splits, and moving them would cost more than idle cores do.
+SMALL_BYTES = 256 << 20
+
+
 def spread_small(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame over all cores if it has fewer partitions."""
+    """Round-robin a small table over all cores if it has fewer partitions."""
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if size <= SMALL_BYTES and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
