@@ -108,10 +108,12 @@ class LanguageModel:
     families: Duels
     languages: dict[str, Duels]
 
-    def predict(self, text: str | None) -> tuple[str, float]:
+    def predict(self, text: str | None) -> tuple[str | None, float]:
         row = features(text)
         if row is None:
             return UNKNOWN, 0.0
+        if not self.languages:
+            return None, 0.0
         family, sure = self.families.decide(row)
         language, surer = self.languages[family].decide(row)
         return language, sure * surer
@@ -131,20 +133,18 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sam
     The machines are fitted on about ``sample_rows`` documents, an equal number
     from each language as far as it has them; each is read whole. That bounds
     what reaches the driver whatever the size of the table. Rows without a
-    language or a letter are left out.
+    language or a letter are left out. If none are left, nothing is learned.
     """
     texts = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null")
     sizes = {r["lang"]: r["count"] for r in texts.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled documents to learn from")
+        return LanguageModel(Duels([], []), {})
     each = max(1, sample_rows // len(sizes))
     shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, each / n))))
     sample = (texts.where(F.rand(7) < shares[F.col("lang")])
               .mapInArrow(_vectors, "lang string, vector binary").limit(2 * sample_rows).toArrow())
     labels = np.array(sample["lang"].to_pylist(), object)
     rows = np.frombuffer(b"".join(sample["vector"].to_pylist()), np.float32).reshape(-1, DIMENSIONS)
-    if not len(rows):
-        raise ValueError("no labelled documents to learn from")
     family = np.array([FAMILY_OF.get(code, code) for code in labels], object)
     return LanguageModel(Duels.fit(rows, family), {
         name: Duels.fit(rows[family == name], labels[family == name]) for name in sorted(set(family))})
@@ -163,7 +163,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
 
     Returns ``row`` (a struct of all columns of ``docs``), ``lang_pred`` and
     ``score`` from 0 to 1. A null text or one without a letter is ``und`` with
-    score 0. Repeated rows are predicted each; an empty table gives no rows.
+    score 0; other texts are null with score 0 if the model has learned nothing. Repeated rows are predicted each; an empty table gives no rows.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(model)

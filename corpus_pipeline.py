@@ -9,10 +9,13 @@ from carestar.session import new_run_root
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language: those without a single letter."""
+    """Drop documents that are in no language: those without a single letter.
+
+    Also without any labelled document, which leaves languages unnamed, all others stay.
+    """
     model = language_id.fit(docs)
     found = language_id.identify(docs, model)
-    return found.where(found["lang_pred"] != language_id.UNKNOWN).select("row.*")
+    return found.where(~found["lang_pred"].eqNullSafe(language_id.UNKNOWN)).select("row.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

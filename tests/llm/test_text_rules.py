@@ -116,3 +116,11 @@ def test_languages_of_held_out_documents(spark, data_root):
     for r in odd:
         assert (r["lang_pred"] == "und") == (not any(c.isalpha() for c in r["row"]["text"] or ""))
     assert language_id.identify(spark.createDataFrame(EMPTY, SCHEMA), model).collect() == []
+
+
+def test_documents_without_any_label(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 34", None), (3, None, None)], "doc_id int, text string, lang string")
+    for labelled in (docs, docs.limit(0)):
+        found = language_id.identify(docs, language_id.fit(labelled)).collect()
+        assert {r["row"]["doc_id"]: (r["lang_pred"], r["score"]) for r in found} == {
+            1: (None, 0.0), 2: ("und", 0.0), 3: ("und", 0.0)}
