@@ -223,23 +223,22 @@ def repeated_raw_rows(raw_tables: dict[str, tuple[DataFrame, list[str]]]) -> Dat
     Rows are ordered by load time, then file. Among rows with equal data
     fields all but the first are repeats, so per group of equal data the
     first row's file is found with one aggregate (``min_by`` over the order)
-    and every other row is a repeat; no window holds a whole group.
+    and every other row is a repeat; no window holds a whole group. Data fields
+    are compared by their SHA-256, so that no document is ever shuffled.
     """
     frames = []
     for name, (t, data_cols) in raw_tables.items():
-        data = F.struct(*[F.col(c) for c in data_cols])
-        rows = t.select(F.xxhash64(data).alias("__h"), data.alias("__d"), "load_time",
-                        "source_file")
+        data = F.to_json(F.struct(*data_cols), {"ignoreNullFields": "false"})
+        rows = t.select(F.unhex(F.sha2(data, 256)).alias("__d"), "load_time", "source_file")
         order = F.struct("load_time", "source_file")
-        firsts = (rows.groupBy("__h", "__d")
+        firsts = (rows.groupBy("__d")
                   .agg(F.min(order).alias("__first"), F.count(F.lit(1)).alias("__n")))
         per_file_total = rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("total_rows"))
         # Repeats per group land in the files of the group's rows: each file
         # loses one repeat for the group's first row.
-        per_file_group = rows.groupBy("__h", "__d", "source_file").agg(
+        per_file_group = rows.groupBy("__d", "source_file").agg(
             F.count(F.lit(1)).alias("__in_file"))
-        with_first = per_file_group.join(firsts.select("__h", "__d", "__first", "__n"),
-                                         ["__h", "__d"])
+        with_first = per_file_group.join(firsts, "__d")
         repeats = with_first.select(
             "source_file",
             (F.col("__in_file") - F.when(F.col("__first.source_file") == F.col("source_file"), 1)
