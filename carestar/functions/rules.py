@@ -22,14 +22,6 @@ ALT_HIGH_CHAPTERS = ["A", "B", "C"]
 ALT_MED_CHAPTERS = ["D", "E", "F", "G", "H"]
 
 
-def changed(target: dict[str, Column], source: dict[str, Column]) -> Column:
-    """True if any tracked column differs, NULL equal to NULL."""
-    cond = F.lit(False)
-    for name, col in target.items():
-        cond = cond | ~col.eqNullSafe(source[name])
-    return cond
-
-
 def age_band(birth_date: Column, as_of: Column) -> Column:
     """Age band by calendar years between birth and the load date; an
     unknown birth date falls in ``60+``."""

@@ -98,6 +98,11 @@ def capacity_tiers(hospital_cost: DataFrame) -> DataFrame:
                        "occupancy_pct", capacity_tier(F.col("occupancy_pct")).alias("capacity_tier"))
 
 
+def with_fiscal_year(hospital_cost: DataFrame) -> DataFrame:
+    """Cost reports with ``fiscal_year`` taken from the strictly parsed year-end date."""
+    return hospital_cost.withColumn("fiscal_year", F.year(parse_us_date("fiscal_year_end_date")))
+
+
 def capacity_fact_rows(hospital_cost: DataFrame, facility_dim: DataFrame,
                        date_dim: DataFrame) -> DataFrame:
     """Reports with a parseable bed count, matched to every current version of

@@ -2,17 +2,24 @@
 
 A global ``row_number()`` runs in one task, and ``monotonically_increasing_id``
 leaves gaps between partitions. Instead each row records its partition and
-its position inside it; the rows are frozen with a reliable checkpoint so a
+its position inside it; the rows are frozen in shared storage so a
 recomputation (lost executor, AQE re-planning) cannot move them; per-partition
 counts, one row per partition, give each partition its offset.
+
+``assign_keys`` freezes rows by a checkpoint, which lasts as long as the result
+is in use. ``stored_keys`` is for large batches that are written out at once: it
+freezes them as Parquet and removes that copy afterwards.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carestar.session import checkpoint_dir
+from carestar.session import checkpoint_dir, new_run_root
 
 _PART = "__part"
 _POS = "__pos"
@@ -29,10 +36,30 @@ def assign_keys(df: DataFrame, key_col: str, start_after: int | Column = 0,
     through here.
     """
     checkpoint_dir(df.sparkSession)
-    staged = df.orderBy(*order_by) if order_by else df
-    staged = (staged.withColumn(_PART, F.spark_partition_id())
-              .withColumn(_POS, F.monotonically_increasing_id()))
-    frozen = staged.checkpoint(eager=True)
+    frozen = _placed(df.orderBy(*order_by) if order_by else df).checkpoint(eager=True)
+    return _numbered(frozen, key_col, start_after)
+
+
+@contextmanager
+def stored_keys(df: DataFrame, key_col: str, start_after: int | Column = 0) -> Iterator[DataFrame]:
+    """``df`` with keys as by ``assign_keys``, to be written out inside the ``with`` block."""
+    spark = df.sparkSession
+    folder = new_run_root(spark, "keys")
+    try:
+        _placed(df).write.parquet(folder)
+        yield _numbered(spark.read.parquet(folder), key_col, start_after)
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _placed(df: DataFrame) -> DataFrame:
+    """Rows with their partition and their position in it."""
+    return (df.withColumn(_PART, F.spark_partition_id())
+            .withColumn(_POS, F.monotonically_increasing_id()))
+
+
+def _numbered(frozen: DataFrame, key_col: str, start_after: int | Column) -> DataFrame:
     # One row per partition: bounded by the partition count, safe to broadcast.
     offsets = (frozen.groupBy(_PART)
                .agg(F.count(F.lit(1)).alias("__n"), F.min(_POS).alias("__first"))

@@ -17,25 +17,24 @@ SUMMARY_GROUPS = ("year", "month", "quarter", "month_name", "claim_decision", "g
 
 
 def claims_summary(fact_claims: DataFrame, patient_dim: DataFrame, date_dim: DataFrame,
-                   facility_dim: DataFrame, diagnosis_dim: DataFrame) -> DataFrame:
+                   facility_dim: DataFrame | None = None,
+                   diagnosis_dim: DataFrame | None = None) -> DataFrame:
     """Claims, patients, money and rates per month, decision and attributes.
 
     Facts keep their rows when a dimension has no current match (the
-    attributes are NULL). The facility and diagnosis keys of claims are a
-    constant, so those lookups must never shuffle claims by key.
+    attributes are NULL). Leave out the facility and diagnosis dimensions where
+    claims carry no such keys: their attributes are then NULL without a lookup.
     """
     patients = current(patient_dim).select(
         F.col("patient_sk").alias("__psk"), "gender", "age_band", "insurance_tier")
     dates = date_dim.select(F.col("date_sk").alias("__dsk"), "year", "month", "quarter", "month_name")
-    facilities = current(facility_dim).select(
-        F.col("facility_sk").alias("__fsk"), "state_code", "type_of_control")
-    diagnoses = diagnosis_dim.select(F.col("diag_sk").alias("__gsk"), "severity_tier", "chapter")
     rows = fact_claims.select("patient_sk", "date_sk", "facility_sk", "diag_sk", "billed_amount",
                               "paid_amount", "claim_decision")
     rows = lookup(rows, patients, "patient_sk", "__psk")
     rows = lookup(rows, dates, "date_sk", "__dsk")
-    rows = lookup(rows, facilities, "facility_sk", "__fsk")
-    rows = lookup(rows, diagnoses, "diag_sk", "__gsk")
+    rows = _attributes(rows, "facility_sk", facility_dim if facility_dim is None else current(facility_dim),
+                       ("state_code", "type_of_control"))
+    rows = _attributes(rows, "diag_sk", diagnosis_dim, ("severity_tier", "chapter"))
     agg = rows.groupBy(*SUMMARY_GROUPS).agg(
         F.count(F.lit(1)).alias("total_claims"),
         F.count_distinct("patient_sk").alias("unique_patients"),
@@ -49,6 +48,13 @@ def claims_summary(fact_claims: DataFrame, patient_dim: DataFrame, date_dim: Dat
         safe_pct(F.col("total_paid"), F.col("total_billed")).alias("collection_rate_pct"))
 
 
+def _attributes(rows: DataFrame, key: str, dim: DataFrame | None, names: tuple[str, ...]) -> DataFrame:
+    """``rows`` with text attributes of a dimension, all NULL without one."""
+    if dim is None:
+        return rows.withColumns({name: F.lit(None).cast("string") for name in names})
+    return lookup(rows, dim.select(F.col(key).alias("__key"), *names), key, "__key")
+
+
 def claims_by_month(summary: DataFrame) -> DataFrame:
     """Per year and month: summary rows (not claims), billed and paid."""
     return summary.groupBy("year", "month", "month_name").agg(

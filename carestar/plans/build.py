@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from carestar.operators import dims, facts, marts
 from carestar.operators.dims import FACILITY, PATIENT, PHYSICIAN
 from carestar.operators.facts import CAPACITY_COLUMNS, CLAIM_COLUMNS, DRUG_SPEND_COLUMNS
-from carestar.operators.keys import assign_keys, max_key
 from carestar.operators.scd import Scd2Spec, scd2_apply
 from carestar.plans.warehouse import Warehouse
 from carestar.session import apply_job_conf, new_run_root
@@ -131,25 +130,21 @@ class WarehouseBuild:
         return self._once("physician_dim_2", make)
 
     # -- facts ---------------------------------------------------------------
-    def _append_with_keys(self, name: str, rows: DataFrame, sk: str, columns) -> DataFrame:
-        start = max_key(self.wh.read(name), sk) if self.wh.exists(name) else 0
-        return self.wh.append(name, assign_keys(rows, sk, start).select(*columns))
-
     def fact_claims(self) -> DataFrame:
-        return self._once("fact_claims", lambda: self._append_with_keys(
+        return self._once("fact_claims", lambda: self.wh.append_keyed(
             "fact_claims",
             facts.claim_fact_rows(facts.adjudicate(self.claims()), self.patient_dim(), self.date_dim()),
             "claim_sk", CLAIM_COLUMNS))
 
     def fact_drug_spend(self) -> DataFrame:
-        return self._once("fact_drug_spend", lambda: self._append_with_keys(
+        return self._once("fact_drug_spend", lambda: self.wh.append_keyed(
             "fact_drug_spend",
             facts.drug_spend_rows(self.raw("drug_data"), self.physician_dim(), self.date_dim(),
                                   self.drug_spend_as_of),
             "drug_spend_sk", DRUG_SPEND_COLUMNS))
 
     def fact_capacity(self) -> DataFrame:
-        return self._once("fact_capacity", lambda: self._append_with_keys(
+        return self._once("fact_capacity", lambda: self.wh.append_keyed(
             "fact_capacity",
             facts.capacity_fact_rows(self.raw("hospital_cost"), self.facility_dim(), self.date_dim()),
             "capacity_sk", CAPACITY_COLUMNS))
@@ -158,8 +153,7 @@ class WarehouseBuild:
     def claims_summary(self) -> DataFrame:
         return self._once("claims_summary", lambda: self.wh.publish(
             "gold_claims_summary",
-            marts.claims_summary(self.fact_claims(), self.patient_dim(), self.date_dim(),
-                                 self.facility_dim(), self.diagnosis_dim())))
+            marts.claims_summary(self.fact_claims(), self.patient_dim(), self.date_dim())))
 
     def claims_by_month(self) -> DataFrame:
         return self._once("claims_by_month", lambda: self.wh.view(
@@ -178,3 +172,33 @@ class WarehouseBuild:
     def patient_summary(self) -> DataFrame:
         return self._once("patient_summary", lambda: self.wh.publish(
             "gold_patient_summary", marts.patient_summary(self.patient_dim(), self.fact_claims())))
+
+
+class StoredWarehouse(WarehouseBuild):
+    """The tables of a warehouse that refreshes keep up to date, for reports.
+
+    Nothing is written: tables are read as last refreshed, and extracts are taken
+    from the stored bundles. Raw rows come from ``source_dir`` if it is given.
+    """
+
+    _TABLES = {
+        "bundles": "patient_raw", "patient_dim_2": "patient_dim", "facility_dim_2": "facility_dim",
+        "physician_dim_2": "physician_dim", "claims_summary": "gold_claims_summary",
+        "drug_analytics": "gold_drug_analytics", "capacity_kpi": "gold_capacity_kpi",
+        "patient_summary": "gold_patient_summary",
+    }
+    _DERIVED = ("patients", "claims_by_month")
+
+    def __init__(self, spark: SparkSession, root: str, source_dir: str | None = None):
+        super().__init__(spark, source_dir, root)
+
+    def _once(self, name: str, make) -> DataFrame:
+        if name in self._DERIVED:
+            return super()._once(name, make)
+        return super()._once(name, lambda: self.wh.read(self._TABLES.get(name, name)))
+
+    def raw(self, name: str) -> DataFrame:
+        return super().raw(name) if self.source_dir else self.wh.read(f"raw_{name}")
+
+    def claims(self) -> DataFrame:
+        return bundle_src.extract_claims(self.bundles(), lineage=True)

@@ -2,7 +2,8 @@
 
 ``source_dir`` holds the landed tables as ``<name>.parquet``. Jobs that
 publish tables write them under a fresh folder inside the session's shared
-checkpoint folder and return what they wrote.
+checkpoint folder and return what they wrote. Reports over warehouse tables can
+read a stored warehouse instead: ``report(spark, warehouse=folder)``.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from carestar.operators import dims, facts, marts, quality
 from carestar.operators.dims import FACILITY, PATIENT, PHYSICIAN
 from carestar.operators.joins import lookup
 from carestar.operators.scd import scd2_replay
-from carestar.plans.build import WarehouseBuild
+from carestar.plans.build import StoredWarehouse, WarehouseBuild
 from carestar.session import apply_job_conf
 from carestar.sources import bundles as bundle_src
 from carestar.sources.delimited import bad_csv_lines
@@ -38,6 +39,19 @@ def job(fn):
     return run
 
 
+def report(fn):
+    """Run a report over warehouse tables: those of ``warehouse``, a folder that
+    refreshes keep up to date, or without one those built from ``source_dir``."""
+    @functools.wraps(fn)
+    def run(spark: SparkSession, source_dir: str | None = None, *args, warehouse: str | None = None,
+            **kwargs) -> DataFrame:
+        tables = (StoredWarehouse(spark, warehouse, source_dir) if warehouse
+                  else _build(spark, source_dir, fn.__name__))
+        return fn(tables, *args, **kwargs)
+    del run.__wrapped__  # callers see the parameters of run
+    return run
+
+
 def _build(spark: SparkSession, source_dir: str, label: str) -> WarehouseBuild:
     return WarehouseBuild(spark, source_dir, label=label)
 
@@ -111,11 +125,8 @@ def backfill_fiscal_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the cost-report table with ``fiscal_year`` filled from the
     strictly parsed fiscal year-end date (a new table, never the stream's
     own output)."""
-    from carestar.functions import parse_us_date
     b = _build(spark, source_dir, "backfill_fiscal_year")
-    cost = b.raw("hospital_cost").withColumn(
-        "fiscal_year", F.year(parse_us_date("fiscal_year_end_date")))
-    written = b.wh.publish("hospital_cost_fy", cost)
+    written = b.wh.publish("hospital_cost_fy", facts.with_fiscal_year(b.raw("hospital_cost")))
     return written.select("rpt_rec_num", "provider_ccn", "fiscal_year_end_date", "fiscal_year",
                           "load_time", "source_file")
 
@@ -230,60 +241,60 @@ def load_fact_capacity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- marts -------------------------------------------------------------------------
 
-@job
-def claims_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _build(spark, source_dir, "claims_summary").claims_summary()
+@report
+def claims_summary(b: WarehouseBuild) -> DataFrame:
+    return b.claims_summary()
 
 
-@job
-def claims_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _build(spark, source_dir, "claims_by_month").claims_by_month()
+@report
+def claims_by_month(b: WarehouseBuild) -> DataFrame:
+    return b.claims_by_month()
 
 
-@job
-def monthly_claims_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+@report
+def monthly_claims_trend(b: WarehouseBuild) -> DataFrame:
     """The documented user query: monthly totals in calendar order."""
-    return marts.monthly_trend(_build(spark, source_dir, "monthly_claims_trend").claims_by_month())
+    return marts.monthly_trend(b.claims_by_month())
 
 
-@job
-def drug_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _build(spark, source_dir, "drug_analytics").drug_analytics()
+@report
+def drug_analytics(b: WarehouseBuild) -> DataFrame:
+    return b.drug_analytics()
 
 
-@job
-def capacity_kpi(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _build(spark, source_dir, "capacity_kpi").capacity_kpi()
+@report
+def capacity_kpi(b: WarehouseBuild) -> DataFrame:
+    return b.capacity_kpi()
 
 
-@job
-def patient_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _build(spark, source_dir, "patient_summary").patient_summary()
+@report
+def patient_summary(b: WarehouseBuild) -> DataFrame:
+    return b.patient_summary()
 
 
-@job
-def billed_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.billed_by_age_band(_build(spark, source_dir, "billed_by_age_band").claims_summary())
+@report
+def billed_by_age_band(b: WarehouseBuild) -> DataFrame:
+    return marts.billed_by_age_band(b.claims_summary())
 
 
-@job
-def claims_by_decision(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.claims_by_decision(_build(spark, source_dir, "claims_by_decision").claims_summary())
+@report
+def claims_by_decision(b: WarehouseBuild) -> DataFrame:
+    return marts.claims_by_decision(b.claims_summary())
 
 
-@job
-def benes_by_specialty(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.benes_by_specialty(_build(spark, source_dir, "benes_by_specialty").drug_analytics())
+@report
+def benes_by_specialty(b: WarehouseBuild) -> DataFrame:
+    return marts.benes_by_specialty(b.drug_analytics())
 
 
-@job
-def capacity_tier_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.capacity_tier_counts(_build(spark, source_dir, "capacity_tier_counts").capacity_kpi())
+@report
+def capacity_tier_counts(b: WarehouseBuild) -> DataFrame:
+    return marts.capacity_tier_counts(b.capacity_kpi())
 
 
-@job
-def spend_by_drug_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.spend_by_drug_type(_build(spark, source_dir, "spend_by_drug_type").drug_analytics())
+@report
+def spend_by_drug_type(b: WarehouseBuild) -> DataFrame:
+    return marts.spend_by_drug_type(b.drug_analytics())
 
 
 @job
@@ -299,34 +310,33 @@ def capacity_by_fiscal_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.capacity_by_fiscal_year(read_raw(spark, source_dir, "hospital_cost"))
 
 
-@job
-def current_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+@report
+def current_claims(b: WarehouseBuild) -> DataFrame:
     """Every claim once, as last submitted."""
-    claims = _build(spark, source_dir, "current_claims").claims()
+    claims = b.claims()
     return marts.current_claims(facts.adjudicate(claims.withColumn("billed_cents", F.col("billed_amount"))))
 
 
-@job
-def top_patients_by_billed(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
+@report
+def top_patients_by_billed(b: WarehouseBuild, k: int = 100) -> DataFrame:
     return marts.top_patients_by_billed(
-        _build(spark, source_dir, "top_patients_by_billed").patient_summary(), k)
+        b.patient_summary(), k)
 
 
 # -- claims reports --------------------------------------------------------------
 
-@job
-def orphan_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+@report
+def orphan_claims(b: WarehouseBuild) -> DataFrame:
     """Valid claims whose patient reference matches no Patient resource."""
-    b = _build(spark, source_dir, "orphan_claims")
     known = b.patients().where(F.col("patient_id").isNotNull()).select("patient_id").distinct()
     claims = b.claims()
     return (claims.join(known, claims["patient_id_raw"] == known["patient_id"], "left_anti")
             .select("claim_id", "patient_id_raw", "claim_date", "billed_amount"))
 
 
-@job
-def claim_resubmissions(spark: SparkSession, source_dir: str) -> DataFrame:
-    claims = _build(spark, source_dir, "claim_resubmissions").claims()
+@report
+def claim_resubmissions(b: WarehouseBuild) -> DataFrame:
+    claims = b.claims()
     return (claims.groupBy("claim_id").agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.count_distinct("claim_status").alias("statuses"),
@@ -334,10 +344,9 @@ def claim_resubmissions(spark: SparkSession, source_dir: str) -> DataFrame:
         .where(F.col("occurrences") > 1))
 
 
-@job
-def conditions_by_severity(spark: SparkSession, source_dir: str) -> DataFrame:
+@report
+def conditions_by_severity(b: WarehouseBuild) -> DataFrame:
     """Recorded conditions per severity tier and chapter of the code list."""
-    b = _build(spark, source_dir, "conditions_by_severity")
     codes = b.diagnosis_dim().select(F.col("icd10_code").alias("__code"), "severity_tier", "chapter")
     rows = lookup(b.conditions(), codes, "diagnosis_code", "__code")
     return rows.groupBy("severity_tier", "chapter").agg(
@@ -345,15 +354,15 @@ def conditions_by_severity(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_distinct("diagnosis_code").alias("distinct_codes"))
 
 
-@job
-def approx_unique_patients_by_month(spark: SparkSession, source_dir: str,
+@report
+def approx_unique_patients_by_month(b: WarehouseBuild,
                                     sketch_bits: int = 14) -> DataFrame:
     """Claims and approximate distinct patients per claim month.
 
     The sketches have 2**``sketch_bits`` slots: an error of about 0.8%, and
     next to none in months with few patients.
     """
-    claims = _build(spark, source_dir, "approx_unique_patients_by_month").claims()
+    claims = b.claims()
     return (claims.where(F.col("claim_date").isNotNull())
             .groupBy(F.year("claim_date").alias("year"), F.month("claim_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("claims"),
@@ -378,31 +387,29 @@ _NATURAL_KEYS = {"patient_dim": "patient_id", "facility_dim": "provider_ccn", "p
 _VERSIONED = {"patient_dim", "facility_dim", "physician_dim"}
 
 
-@job
-def duplicate_natural_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    d = _two_run_dims(_build(spark, source_dir, "duplicate_natural_keys"))
+@report
+def duplicate_natural_keys(b: WarehouseBuild) -> DataFrame:
+    d = _two_run_dims(b)
     return quality.duplicate_natural_keys({n: (t, _NATURAL_KEYS[n]) for n, t in d.items()})
 
 
-@job
-def duplicate_key_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    d = _two_run_dims(_build(spark, source_dir, "duplicate_key_summary"))
+@report
+def duplicate_key_summary(b: WarehouseBuild) -> DataFrame:
+    d = _two_run_dims(b)
     return quality.duplicate_key_summary(
         {n: (t, _NATURAL_KEYS[n], n in _VERSIONED) for n, t in d.items()})
 
 
-@job
-def current_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = _build(spark, source_dir, "current_row_counts")
+@report
+def current_row_counts(b: WarehouseBuild) -> DataFrame:
     tables = _two_run_dims(b)
     tables.update({"fact_claims": b.fact_claims(), "fact_drug_spend": b.fact_drug_spend(),
                    "fact_capacity": b.fact_capacity()})
     return quality.current_row_counts(tables)
 
 
-@job
-def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = _build(spark, source_dir, "table_row_counts")
+@report
+def table_row_counts(b: WarehouseBuild) -> DataFrame:
     return quality.table_row_counts({
         "patient_dim": b.patient_dim(), "facility_dim": b.facility_dim(),
         "physician_dim": b.physician_dim(), "diagnosis_dim": b.diagnosis_dim(),
@@ -413,18 +420,16 @@ def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         "gold_patient_summary": b.patient_summary()})
 
 
-@job
-def fact_key_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = _build(spark, source_dir, "fact_key_coverage")
+@report
+def fact_key_coverage(b: WarehouseBuild) -> DataFrame:
     return quality.fact_key_coverage({
         "fact_claims": (b.fact_claims(), ["patient_sk", "facility_sk", "diag_sk", "date_sk"]),
         "fact_drug_spend": (b.fact_drug_spend(), ["physician_sk", "facility_sk", "date_sk"]),
         "fact_capacity": (b.fact_capacity(), ["facility_sk", "date_sk"])})
 
 
-@job
-def dimension_join_match_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = _build(spark, source_dir, "dimension_join_match_counts")
+@report
+def dimension_join_match_counts(b: WarehouseBuild) -> DataFrame:
     fc, fd, fk = b.fact_claims(), b.fact_drug_spend(), b.fact_capacity()
     return quality.dimension_join_match_counts([
         ("fact_claims", fc, "patient_sk", "patient_dim", b.patient_dim(), "patient_sk"),
@@ -437,9 +442,8 @@ def dimension_join_match_counts(spark: SparkSession, source_dir: str) -> DataFra
         ("fact_capacity", fk, "date_sk", "date_dim", b.date_dim(), "date_sk")])
 
 
-@job
-def source_vs_target_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = _build(spark, source_dir, "source_vs_target_counts")
+@report
+def source_vs_target_counts(b: WarehouseBuild) -> DataFrame:
 
     def pair(name: str, src: DataFrame, tgt: DataFrame) -> DataFrame:
         marks = (src.select(F.lit(1).alias("s"), F.lit(0).alias("t"))
@@ -454,30 +458,26 @@ def source_vs_target_counts(spark: SparkSession, source_dir: str) -> DataFrame:
             .unionByName(pair("patients", b.patients(), b.patient_dim())))
 
 
-@job
-def patient_key_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = _build(spark, source_dir, "patient_key_cardinality")
+@report
+def patient_key_cardinality(b: WarehouseBuild) -> DataFrame:
     return quality.patient_key_cardinality(b.fact_claims(), b.patient_dim())
 
 
-@job
-def key_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = _build(spark, source_dir, "key_ranges")
+@report
+def key_ranges(b: WarehouseBuild) -> DataFrame:
     fk = b.fact_capacity()
     return (quality.key_range(fk, "facility_sk", "capacity_facility_sk")
             .unionByName(quality.key_range(fk, "date_sk", "capacity_date_sk"))
             .unionByName(quality.key_range(b.capacity_kpi(), "fiscal_year", "kpi_fiscal_year")))
 
 
-@job
-def null_age_band_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = _build(spark, source_dir, "null_age_band_count")
+@report
+def null_age_band_count(b: WarehouseBuild) -> DataFrame:
     return quality.null_age_band_count(b.patient_dim(), b.fact_claims())
 
 
-@job
-def join_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = _build(spark, source_dir, "join_fanout")
+@report
+def join_fanout(b: WarehouseBuild) -> DataFrame:
     return quality.join_fanout(b.raw("drug_data"), b.physician_dim())
 
 
@@ -507,9 +507,8 @@ def latest_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.latest_loads(read_raw(spark, source_dir, "drug_data"))
 
 
-@job
-def facilities_with_several_current_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = _build(spark, source_dir, "facilities_with_several_current_rows")
+@report
+def facilities_with_several_current_rows(b: WarehouseBuild) -> DataFrame:
     return quality.facilities_with_several_current_rows(b.facility_dim_two_runs())
 
 
@@ -573,12 +572,12 @@ def facility_changes(spark: SparkSession, source_dir: str) -> DataFrame:
         .where(F.col("distinct_states") > 1))
 
 
-@job
-def claim_status_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
+@report
+def claim_status_mapping(b: WarehouseBuild) -> DataFrame:
     """Each claim status as written, the decision it maps to, and how many
     valid claims and how much billing carry it; shows statuses such as
     'ACTIVE' or 'Active ' that fall to PENDING because the match is exact."""
-    claims = facts.adjudicate(_build(spark, source_dir, "claim_status_mapping").claims())
+    claims = facts.adjudicate(b.claims())
     return claims.groupBy("claim_status", "claim_decision").agg(
         F.count(F.lit(1)).alias("claims"),
         F.sum("billed_amount").cast("decimal(38,0)").alias("total_billed"))

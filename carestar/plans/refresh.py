@@ -23,13 +23,20 @@ from pyspark.sql import functions as F
 from carestar.operators import dims, facts, marts, quality
 from carestar.operators.dims import FACILITY, PATIENT, PHYSICIAN
 from carestar.operators.facts import CAPACITY_COLUMNS, CLAIM_COLUMNS, DRUG_SPEND_COLUMNS
-from carestar.operators.keys import assign_keys, max_key
 from carestar.operators.scd import Scd2Spec, scd2_apply
 from carestar.plans.build import FIRST_RUN, SECOND_RUN
 from carestar.plans.warehouse import Warehouse
 from carestar.session import apply_job_conf, new_run_root
 from carestar.sources import bundles as bundle_src
-from carestar.sources.raw import RAW_TABLES, read_raw
+from carestar.sources.raw import FEED_TABLES, RAW_TABLES, read_raw
+from carestar.streaming.ingest import loaded_batches, loaded_rows
+
+STORED_TABLES = ("patient_dim", "facility_dim", "physician_dim", "diagnosis_dim", "date_dim", "fact_claims",
+                 "fact_drug_spend", "fact_capacity", "gold_claims_summary", "gold_drug_analytics",
+                 "gold_capacity_kpi", "gold_patient_summary")
+# Which loaded micro-batches the warehouse has taken in.
+REFRESHES = "refreshes"
+
 
 def _versioned(wh: Warehouse, spec: Scd2Spec, source: DataFrame, as_of: dt.date) -> DataFrame:
     if wh.exists(spec.name):
@@ -37,29 +44,27 @@ def _versioned(wh: Warehouse, spec: Scd2Spec, source: DataFrame, as_of: dt.date)
     return wh.publish(spec.name, dims.initial_load(source, spec, as_of))
 
 
-def _append_keyed(wh: Warehouse, name: str, rows: DataFrame, sk: str, columns) -> DataFrame:
-    start = max_key(wh.read(name), sk) if wh.exists(name) else 0
-    return wh.append(name, assign_keys(rows, sk, start).select(*columns))
-
-
 def run_batch(spark: SparkSession, wh: Warehouse, batch: dict[str, DataFrame], as_of: dt.date,
               drug_spend_as_of: dt.date | None = None,
-              raw_tables: dict[str, DataFrame] | None = None) -> DataFrame:
+              raw_tables: dict[str, DataFrame] | None = None,
+              documents: DataFrame | None = None) -> DataFrame:
     """Apply one batch of raw rows to the warehouse; returns table row counts.
 
     ``raw_tables`` are the raw tables as loaded so far (this batch included),
     which the drug and capacity marts read whole. When the caller has no raw
     layer of its own, leave it out: the batch is then appended to raw copies
-    kept in the warehouse.
+    kept in the warehouse. ``documents`` are the batch's bundles where they have
+    been parsed already; ``batch`` then needs no ``bundle_docs``.
     """
     apply_job_conf(spark)
     if raw_tables is None:
         for name in RAW_TABLES:
             wh.append(f"raw_{name}", batch[name])
         raw_tables = {name: wh.read(f"raw_{name}") for name in RAW_TABLES}
-    documents = bundle_src.loaded_documents(
-        batch["bundle_docs"], stage=lambda df: wh.publish("documents_checked", df))
-    new_bundles = wh.publish("patient_raw_batch", bundle_src.bundle_rows(documents))
+    if documents is None:
+        documents = bundle_src.loaded_documents(
+            batch["bundle_docs"], stage=lambda df: wh.publish("documents_checked", df))
+    new_bundles = bundle_src.bundle_rows(documents)
     wh.append("patient_raw", new_bundles)
     claims = bundle_src.extract_claims(new_bundles)
     patients = bundle_src.extract_patients(new_bundles)
@@ -71,16 +76,16 @@ def run_batch(spark: SparkSession, wh: Warehouse, batch: dict[str, DataFrame], a
     date_dim = wh.publish("date_dim", dims.load_date_dim(previous_dates, claims))
 
     previous_codes = (wh.read("diagnosis_dim") if wh.exists("diagnosis_dim")
-                      else dims.empty_diagnosis_dim(spark))
+                      else wh.publish("diagnosis_dim", dims.empty_diagnosis_dim(spark)))
     diagnosis_dim = dims.apply_code_releases(previous_codes, batch["icd_codes"],
                                              lambda df: wh.publish("diagnosis_dim", df))
 
-    fact_claims = _append_keyed(wh, "fact_claims", facts.claim_fact_rows(
+    fact_claims = wh.append_keyed("fact_claims", facts.claim_fact_rows(
         facts.adjudicate(claims), patient_dim, date_dim), "claim_sk", CLAIM_COLUMNS)
-    fact_drug = _append_keyed(wh, "fact_drug_spend", facts.drug_spend_rows(
+    fact_drug = wh.append_keyed("fact_drug_spend", facts.drug_spend_rows(
         batch["drug_data"], physician_dim, date_dim, drug_spend_as_of or as_of),
         "drug_spend_sk", DRUG_SPEND_COLUMNS)
-    fact_capacity = _append_keyed(wh, "fact_capacity", facts.capacity_fact_rows(
+    fact_capacity = wh.append_keyed("fact_capacity", facts.capacity_fact_rows(
         batch["hospital_cost"], facility_dim, date_dim), "capacity_sk", CAPACITY_COLUMNS)
 
     raw_drug = raw_tables["drug_data"]
@@ -103,6 +108,39 @@ def run_batch(spark: SparkSession, wh: Warehouse, batch: dict[str, DataFrame], a
     return quality.table_row_counts(tables)
 
 
+def refresh_from_streams(spark: SparkSession, ingested: str, warehouse: str, as_of: dt.date) -> DataFrame:
+    """Bring a warehouse up to date with the landed files that the streams loaded.
+
+    ``ingested`` is the folder that the streams write to. Only files that no
+    earlier refresh took are applied, and their cost reports get their fiscal
+    year. Without new files nothing changes. Returns the tables' row counts.
+
+    A refresh that stopped halfway has left some facts behind, so the next one
+    raises an error. Refresh into a new folder then: the streams keep all rows.
+    """
+    apply_job_conf(spark)
+    wh = Warehouse(spark, warehouse)
+    batches = loaded_batches(spark, ingested)
+    if wh.exists(REFRESHES):
+        taken = wh.read(REFRESHES).groupBy("ingest").agg(F.bool_or("finished").alias("finished"))
+        if not taken.where("not finished").isEmpty():
+            raise RuntimeError(f"an earlier refresh of {warehouse} stopped halfway; refresh into a new folder")
+        batches = batches.join(taken, "ingest", "left_anti")
+    # One name for each micro-batch since the last refresh.
+    new = [row["ingest"] for row in batches.collect()]
+    if not new and wh.exists(REFRESHES):
+        return quality.table_row_counts({name: wh.read(name) for name in STORED_TABLES})
+    marks = spark.createDataFrame([(name,) for name in new], "ingest string")
+    wh.append(REFRESHES, marks.withColumn("finished", F.lit(False)))
+    batch = {table: loaded_rows(spark, ingested, feed, new) for feed, table in FEED_TABLES.items()}
+    documents = batch.pop("bundle_docs").withColumnRenamed("raw_column", "doc")
+    reports = wh.append("raw_hospital_cost", facts.with_fiscal_year(batch["hospital_cost"]))
+    counts = run_batch(spark, wh, batch, as_of, documents=documents, raw_tables={
+        "drug_data": loaded_rows(spark, ingested, "MUP_CSV"), "hospital_cost": reports})
+    wh.append(REFRESHES, marks.withColumn("finished", F.lit(True)))
+    return counts
+
+
 def _raw_batch(spark: SparkSession, source_dir: str, where=None) -> dict[str, DataFrame]:
     tables = {name: read_raw(spark, source_dir, name) for name in RAW_TABLES}
     return {n: (t.where(where) if where is not None else t) for n, t in tables.items()}

@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carestar.operators.keys import max_key, stored_keys
+
 _SNAPSHOT = "snapshot="
 
 
@@ -68,16 +70,18 @@ class Warehouse:
         df.write.mode("append").parquet(self.path(name))
         return self.read(name)
 
+    def append_keyed(self, name: str, rows: DataFrame, sk: str, columns) -> DataFrame:
+        """Add ``rows`` to ``name`` with keys that go on from the largest stored one."""
+        start = max_key(self.read(name), sk) if self.exists(name) else 0
+        with stored_keys(rows, sk, start) as keyed:
+            return self.append(name, keyed.select(*columns))
+
     def read(self, name: str) -> DataFrame:
         versions = self._snapshots(name)
         if versions:
             return self.spark.read.parquet(f"{self.path(name)}/{_SNAPSHOT}{versions[-1]:06d}")
         return self.spark.read.parquet(self.path(name))
 
-    def read_or(self, name: str, empty: DataFrame) -> DataFrame:
-        """The table, or ``empty`` (a typed empty frame) before its first load."""
-        return self.read(name) if self.exists(name) else empty
-
     def view(self, name: str, df: DataFrame) -> DataFrame:
         """Publish ``df`` as a session view (views store no data)."""
         df.createOrReplaceTempView(name)
