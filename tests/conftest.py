@@ -9,6 +9,8 @@ def spark(tmp_path_factory):
     ckpt = tmp_path_factory.mktemp("checkpoints")
     session = (SparkSession.builder.master("local[4]").appName("carestar-tests")
                .config("spark.ui.enabled", "false")
+               # Tasks run in the driver here, and one test parses a document of over 128 MiB.
+               .config("spark.driver.memory", "6g")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", str(ckpt))
