@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestar.llm import byte_bpe, digest_merge, language_id, packing, passages, pseudonyms, quality_rules, secrets, simhash, suffix_tree
+from carestar.llm import (alignment, byte_bpe, digest_merge, language_id, merkle, packing, passages, pseudonyms, quality_rules,
+                          secrets, shards, simhash, suffix_tree)
 from carestar.session import new_run_root
 
 JSON_VOCABULARY = "byte_bpe_50k.json"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 # Setting that holds the secret key of the pseudonyms.
 PSEUDONYM_KEY = "carestar.pseudonyms.key"
 
@@ -117,3 +119,30 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     groups = simhash.near_duplicates(documents(spark, folder))
     return groups.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
                          F.col("group_id").alias("component_id"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle proof for every document, tried on texts of which a fifth lost their capitals."""
+    docs = documents(spark, folder)
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = merkle.record_digest(*fields, F.translate("text", capitals, capitals.lower()))
+    rows = docs.select(F.col("source").alias("part"), F.col("doc_id").alias("id"), merkle.record_digest(*fields, "text").alias("leaf"),
+                       F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, changed).alias("claim"))
+    return merkle.verify(merkle.build(rows)).select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"),
+        F.col("folded").alias("folded_root"), "verified")
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 16 shards of near-equal size; equal texts stay together."""
+    found = shards.shard(documents(spark, folder), 16)
+    return found.select(F.col("id").alias("doc_id"), "size", F.col("crc32").alias("text_crc32"), F.lit("bytes").alias("law"),
+                        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of a byte-level and a sentence-piece tokenizer, aligned in all documents."""
+    found = alignment.align(documents(spark, folder), tokenizer_path(JSON_VOCABULARY), tokenizer_path(PIECE_MODEL))
+    return found.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.col("groups").alias("groups_sha256"))
