@@ -2,7 +2,7 @@
 
 Both tokenizers encode whole texts. Where a token of each ends at the same byte and
 both next ones start with a space, the text is cut into windows, mostly words. The
-same window recurs all over a corpus, so its alignment is computed once and
+same windows recur again and again, so each is aligned once in some megabytes of text and
 remembered under its token ids.
 """
 
@@ -12,6 +12,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,8 @@ from carestar.llm.rows import byte_texts, small_batches, stored
 from carestar.llm.tokens import load_encoding
 
 SPACE = "▁"  # how sentence pieces write a space
-# Text that is aligned and scored at once, and windows that a worker remembers.
-CHUNK_BYTES = 4_000_000
-REMEMBERED = 200_000
+# Text that is aligned, and later scored, at once.
+CHUNK_BYTES = 2_000_000
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 CHUNK = ("chunk long, ids array<{id}>, " + "".join(f"{name} array<long>, " for name in COUNTS)
@@ -35,46 +35,31 @@ CHUNK = ("chunk long, ids array<{id}>, " + "".join(f"{name} array<long>, " for n
 
 
 class Aligner:
-    """The two vocabularies and the alignments of windows seen so far."""
+    """The two vocabularies. Codes number the ids of both, doubled; odd ones end a side of a group."""
 
     def __init__(self, byte_level: str, pieces: str):
         self.a, self.b = load_encoding(byte_level), SentencePieceProcessor(model_file=pieces)
-        self.a_bytes = [b""] * self.a.n_vocab
+        a_bytes = [b""] * self.a.n_vocab
         for token in self.a.token_byte_values():
-            self.a_bytes[self.a.encode_single_token(token)] = token
+            a_bytes[self.a.encode_single_token(token)] = token
         texts = map(self.b.id_to_piece, range(self.b.get_piece_size()))
         self.b_bytes = [bytes.fromhex(text[3:-1]) if self.b.is_byte(i) else text.replace(SPACE, " ").encode()
                         for i, text in enumerate(texts)]
-        self.a_length, self.b_length = (np.array([len(t) for t in side]) for side in (self.a_bytes, self.b_bytes))
-        self.a_spaced, self.b_spaced = (np.array([t[:1] == b" " for t in side]) for side in (self.a_bytes, self.b_bytes))
-        self.window = lru_cache(REMEMBERED)(self._window)
+        self.length, self.spaced = [], []
+        for side in (a_bytes, self.b_bytes):
+            self.length.append(np.array([len(token) for token in side]))
+            self.spaced.append(np.array([token[:1] == b" " for token in side]))
+        self.written = [f"{i}{mark}" for side, last in ((a_bytes, "|"), (self.b_bytes, ";"))
+                        for i in range(len(side)) for mark in (",", last)]
 
     def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
         """Ids of each text by both tokenizers; none where their bytes are not the text's."""
         for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
-            whole = f" {text}".encode()
-            a = self.a.encode_ordinary(f" {text}") if text else []
-            same = b"".join(map(self.a_bytes.__getitem__, a)) == whole == b"".join(map(self.b_bytes.__getitem__, b))
+            whole = f" {text}"
+            a = self.a.encode_ordinary(whole) if text else []
+            same = self.a.decode_bytes(a) == whole.encode() == b"".join(map(self.b_bytes.__getitem__, b))
             yield (a, b) if same else ([], [])
 
-    def _window(self, a: bytes, b: bytes) -> tuple[str, int, list[tuple[int, int]]]:
-        """Groups of a window as text, their number, and the pairs of overlapping tokens."""
-        a, b = np.frombuffer(a, np.uint32).tolist(), np.frombuffer(b, np.uint32).tolist()
-        groups, pairs = [], []
-        i = j = first_a = first_b = 0
-        end_a, end_b = self.a_length[a[0]], self.b_length[b[0]]
-        while True:
-            pairs.append((a[i], b[j]))
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append(",".join(map(str, a[first_a:i])) + "|" + ",".join(map(str, b[first_b:j])))
-                first_a, first_b = i, j
-                if i == len(a):
-                    return ";".join(groups), len(groups), pairs
-            end_a += self.a_length[a[i]] if step_a else 0
-            end_b += self.b_length[b[j]] if step_b else 0
-
 
 @lru_cache(maxsize=1)
 def _aligner(byte_level: str, pieces: str) -> Aligner:
@@ -86,47 +71,68 @@ def _sums(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values)])[firsts])
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
+
+
+def _stretches(firsts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """All places of stretches that start at ``firsts``, one after the other."""
+    return np.arange(widths.sum()) + np.repeat(firsts - np.cumsum(widths) + widths, widths)
+
+
 def _align_chunk(aligner: Aligner, texts: list[str], keep_groups: bool) -> dict:
     """Align some texts; tokens of all of them lie on one line of bytes."""
     encoded = list(aligner.encode(texts))
-    n_a, n_b = (np.array([len(pair[side]) for pair in encoded], np.int64) for side in (0, 1))
-    a, b = (np.fromiter((i for pair in encoded for i in pair[side]), np.uint32) for side in (0, 1))
+    amounts = [np.array([len(pair[side]) for pair in encoded], np.int64) for side in (0, 1)]
+    ids = [np.fromiter(chain.from_iterable(pair[side] for pair in encoded), np.int64) for side in (0, 1)]
     del encoded
-    ends_a, ends_b = np.cumsum(aligner.a_length[a]), np.cumsum(aligner.b_length[b])
-    starts_a, starts_b = ends_a - aligner.a_length[a], ends_b - aligner.b_length[b]
+    ends = [np.cumsum(length[i]) for length, i in zip(aligner.length, ids)]
+    starts = [end - length[i] for end, length, i in zip(ends, aligner.length, ids)]
+    shared = [np.isin(end, other, assume_unique=True, kind="sort") for end, other in (ends, ends[::-1])]
+    # Tokens in order of their groups, in each group first those of one side, then of the other.
+    group = [np.cumsum(last) - last for last in shared]
+    upto = [np.concatenate([[0], np.flatnonzero(last) + 1]) for last in shared]
+    codes = np.empty(len(ids[0]) + len(ids[1]), np.uint32)
+    codes[np.arange(len(ids[0])) + upto[1][group[0]]] = ids[0] * 2 + shared[0]
+    codes[np.arange(len(ids[1])) + upto[0][group[1] + 1]] = (ids[1] + len(aligner.length[0])) * 2 + shared[1]
+
     # Every text starts with a space, so none shares a window with the next.
-    cuts = np.intersect1d(starts_a[aligner.a_spaced[a]], starts_b[aligner.b_spaced[b]], assume_unique=True)
-    at_a, at_b = np.searchsorted(starts_a, cuts), np.searchsorted(starts_b, cuts)
-    firsts = np.searchsorted(at_a, np.concatenate([[0], np.cumsum(n_a)]))
-    number = defaultdict()
-    number.default_factory = number.__len__
-    bytes_a, bytes_b = a.tobytes(), b.tobytes()
-    cut_a, cut_b = [*(at_a * 4).tolist(), len(bytes_a)], [*(at_b * 4).tolist(), len(bytes_b)]
-    windows = np.fromiter((number[bytes_a[i:j], bytes_b[k:m]] for i, j, k, m in zip(cut_a, cut_a[1:], cut_b, cut_b[1:])),
-                          np.uint32, len(cuts))
-    written, n_groups, pairs = zip(*(aligner.window(*key) for key in number)) if number else ((), (), ())
-    widths = np.array(list(map(len, pairs)), np.int64)
-    codes = np.array([x << 32 | y for listed in pairs for x, y in listed], np.int64)
-    distinct, links = np.unique(codes, return_inverse=True)
-    groups = [";".join(map(written.__getitem__, windows[i:j].tolist())) for i, j in zip(firsts, firsts[1:])]
+    cuts = np.intersect1d(*(start[spaced[i]] for start, spaced, i in zip(starts, aligner.spaced, ids)), assume_unique=True)
+    at = [np.append(np.searchsorted(start, cuts), len(start)) for start in starts]
+    firsts = np.searchsorted(at[0][:-1], np.concatenate([[0], np.cumsum(amounts[0])]))
+    known = defaultdict()
+    known.default_factory = known.__len__
+    line, bounds = codes.tobytes(), ((at[0] + at[1]) * codes.itemsize).tolist()
+    windows = np.fromiter((known[line[i:j]] for i, j in pairwise(bounds)), np.int64, len(cuts))
+
+    # Each different window is aligned where it comes first.
+    example = np.full(len(known), len(cuts))
+    np.minimum.at(example, windows, np.arange(len(cuts)))
+    tokens = at[0][example + 1] - at[0][example]
+    token = _stretches(at[0][example], tokens)
+    low, high = np.searchsorted(ends[1], starts[0][token], "right"), np.searchsorted(starts[1], ends[0][token])
+    pairs = np.repeat(ids[0][token], high - low) << 32 | ids[1][_stretches(low, high - low)]
+    distinct, links = np.unique(pairs, return_inverse=True)
+    of_tokens = np.concatenate([[0], np.cumsum(tokens)])
+    widths = _sums(high - low, of_tokens)
+    written = ["".join(map(aligner.written.__getitem__, np.frombuffer(key, np.uint32).tolist())) for key in known]
+    groups = ["".join(map(written.__getitem__, windows[i:j].tolist()))[:-1] for i, j in pairwise(firsts)]
     return {
-        "n_a": n_a, "n_b": n_b, "n_groups": _sums(np.array(n_groups, np.int64)[windows], firsts),
+        "n_a": amounts[0], "n_b": amounts[1], "n_groups": _sums(_sums(shared[0][token], of_tokens)[windows], firsts),
         "n_links": _sums(widths[windows], firsts),
         "groups": groups if keep_groups else [text and sha256(text.encode()).hexdigest() for text in groups],
         "pairs": (distinct, _holders(windows, firsts, links, widths, len(distinct))),
-        "windows": windows.tobytes(), "firsts": firsts, "links": links.astype(np.uint32).tobytes(),
+        "windows": windows.astype(np.uint32).tobytes(), "firsts": firsts, "links": links.astype(np.uint32).tobytes(),
         "link_ends": np.cumsum(widths).astype(np.uint32).tobytes()}
 
 
 def _holders(windows: np.ndarray, firsts: np.ndarray, links: np.ndarray, widths: np.ndarray, pairs: int) -> np.ndarray:
     """How many texts hold each pair."""
-    text = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
-    held = np.unique(text << 32 | windows)
+    held = _distinct(np.repeat(np.arange(len(firsts) - 1), np.diff(firsts)) << 32 | windows)
     text, window = held >> 32, held & 0xFFFFFFFF
-    width = widths[window]
-    before = np.cumsum(widths) - widths
-    place = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width) + np.repeat(before[window], width)
-    return np.bincount(np.unique(np.repeat(text, width) << 32 | links[place]) & 0xFFFFFFFF, minlength=pairs)
+    place = _stretches((np.cumsum(widths) - widths)[window], widths[window])
+    return np.bincount(_distinct(np.repeat(text, widths[window]) << 32 | links[place]) & 0xFFFFFFFF, minlength=pairs)
 
 
 def chunks(docs: DataFrame, byte_level: str, pieces: str, id_col: str = "doc_id", text_col: str = "text",
