@@ -31,7 +31,7 @@ LEAVES = ARITY ** (LEVELS - 1)
 WIDTH = 32
 
 PATH = "array<struct<slot: int, others: binary>>"
-WAY = f"part string, position long, id {{id}}, subroot binary, above {PATH}"
+WAY = f"part string, position long, id {{id}}, leaf binary, subroot binary, above {PATH}"
 BLOCK = "part string, total long, block long, members array<struct<id: {id}, leaf: binary, claim: binary>>, leaves int, nodes binary, root binary"
 
 
@@ -215,12 +215,12 @@ def _lead_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             above = [(s["slot"], s["others"]) for s in row["above"]]
             paths = _paths(row["nodes"], block_levels(row["total"]), row["leaves"])
             out = [{"part": row["part"], "position": row["block"] * LEAVES + i, "id": member["id"],
-                    "subroot": row["subroot"] or member["leaf"],
+                    "leaf": member["leaf"], "subroot": row["subroot"],
                     "above": [{"slot": s, "others": o} for s, o in path + above]}
                    for i, (member, path) in enumerate(zip(row["members"], paths))]
             yield pa.RecordBatch.from_pylist(out, pa.schema([
                 ("part", pa.string()), ("position", pa.int64()), ("id", batch.schema.field("members").type.value_type.field("id").type),
-                ("subroot", pa.binary()),
+                ("leaf", pa.binary()), ("subroot", pa.binary()),
                 ("above", batch.schema.field("above").type)]))
 
 
@@ -269,7 +269,7 @@ def verify(manifest: Manifest) -> DataFrame:
     start = manifest.top[0].sparkSession.range(1).select(
         F.lit("").alias("part"), F.lit(None).cast("binary").alias("subroot"), F.array().cast(PATH).alias("above"))
     ways = _ways(manifest.top, start).mapInArrow(_lead_on, WAY.format(id="string"))
-    blocks = _ways(manifest.parts, stored(ways.select(F.col("id").alias("part"), "subroot", "above"), "ways"))
+    blocks = _ways(manifest.parts, stored(ways.select(F.col("id").alias("part"), F.col("leaf").alias("subroot"), "above"), "ways"))
     kind = manifest.parts[0].schema["members"].dataType.elementType["id"].dataType.simpleString()
     proven = blocks.mapInArrow(_prove, f"part string, subroot binary, id {kind}, leaf string, proof string, folded string")
     root = F.lit(manifest.root())
