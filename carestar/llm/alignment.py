@@ -31,7 +31,7 @@ CHUNK_BYTES = 2_000_000
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 CHUNK = ("chunk long, ids array<{id}>, " + "".join(f"{name} array<long>, " for name in COUNTS)
          + "groups array<string>, pairs array<struct<a: int, b: int, docs: long>>, "
-           "windows binary, firsts array<int>, links binary, link_ends binary")
+           "windows binary, firsts array<int>, links binary, widths binary")
 
 
 class Aligner:
@@ -66,6 +66,16 @@ def _aligner(byte_level: str, pieces: str) -> Aligner:
     return Aligner(byte_level, pieces)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Small numbers byte by byte, all lowest ones first, so that storage compresses the empty rest."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+
+
 def _sums(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """Sums of stretches of ``values`` between successive ``firsts``."""
     return np.diff(np.concatenate([[0], np.cumsum(values)])[firsts])
@@ -123,8 +133,7 @@ def _align_chunk(aligner: Aligner, texts: list[str], keep_groups: bool) -> dict:
         "n_links": _sums(widths[windows], firsts),
         "groups": groups if keep_groups else [text and sha256(text.encode()).hexdigest() for text in groups],
         "pairs": (distinct, _holders(windows, firsts, links, widths, len(distinct))),
-        "windows": windows.astype(np.uint32).tobytes(), "firsts": firsts, "links": links.astype(np.uint32).tobytes(),
-        "link_ends": np.cumsum(widths).astype(np.uint32).tobytes()}
+        "windows": _packed(windows), "firsts": firsts, "links": _packed(links), "widths": _packed(widths)}
 
 
 def _holders(windows: np.ndarray, firsts: np.ndarray, links: np.ndarray, widths: np.ndarray, pairs: int) -> np.ndarray:
@@ -160,7 +169,7 @@ def chunks(docs: DataFrame, byte_level: str, pieces: str, id_col: str = "doc_id"
                 **{name: whole(pa.array(found[name], pa.int64())) for name in COUNTS},
                 "groups": whole(pa.array(found["groups"], pa.string())), "pairs": whole(listed),
                 "windows": pa.array([found["windows"]]), "firsts": whole(pa.array(found["firsts"], pa.int32())),
-                "links": pa.array([found["links"]]), "link_ends": pa.array([found["link_ends"]])})
+                "links": pa.array([found["links"]]), "widths": pa.array([found["widths"]])})
             chunk += 1
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -183,13 +192,13 @@ def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in range(batch.num_rows):
             one = batch.slice(row, 1)
             weights, firsts = one["weights"].flatten(), one["firsts"].flatten().to_numpy()
-            windows, links, ends = (np.frombuffer(one[name][0].as_py(), np.uint32).astype(np.int64)
-                                    for name in ("windows", "links", "link_ends"))
+            windows, links, widths = (_unpacked(one[name][0].as_py()) for name in ("windows", "links", "widths"))
+            ends = np.concatenate([[0], np.cumsum(widths)])
             sums = []
             for name in ("best", "docs"):
                 weight = np.zeros(len(weights), np.int64)
                 weight[weights.field("place").to_numpy()] = weights.field(name).cast(pa.int64()).to_numpy()
-                window = _sums(weight[links], np.concatenate([[0], ends]))
+                window = _sums(weight[links], ends)
                 sums.append(pa.array(_sums(window[windows], firsts), pa.int64()))
             yield pa.RecordBatch.from_arrays([one["ids"].flatten(), *(one[name].flatten() for name in COUNTS), *sums,
                                               one["groups"].flatten()], ["id", *COUNTS, "n_best", "count_sum", "groups"])
