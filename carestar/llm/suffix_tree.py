@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from carestar.llm.rows import stored, tokenise
+from carestar.llm.rows import small_batches, stored, tokenise
 
 # Shares of all tokens. A context, and every symbol in it, has at least the
 # first; a successor that a context lists has at least the second with it. The
@@ -28,7 +28,7 @@ END = ""
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         words, _, _ = tokenise(batch["text"])
         found = words.value_counts()
         yield pa.RecordBatch.from_arrays(
@@ -98,7 +98,7 @@ def _contexts(tokens: np.ndarray, place: np.ndarray, depth: int, base: int) -> t
 def _count_successors(batches: Iterator[pa.RecordBatch], symbols: pa.Array, depth: int,
                       contexts: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     base = len(symbols) + 1
-    for batch in batches:
+    for batch in small_batches(batches):
         tokens, place, *_ = _symbols(batch["text"], symbols)
         at, code = _contexts(tokens, place, depth, base)
         if contexts is not None:
@@ -223,7 +223,7 @@ def _score(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]
     words, counts, levels = model.value
     symbols, base = pa.array(words, pa.string()), len(words) + 1
     weight = np.r_[0.0, np.log10(counts + 0.5)]
-    for batch in batches:
+    for batch in small_batches(batches):
         tokens, place, rare, holders, sizes = _symbols(batch["text"], symbols)
         text = np.repeat(np.arange(len(sizes)), sizes + 1)
         code, reach = np.zeros(len(tokens), np.int64), np.ones(len(tokens), bool)
