@@ -100,11 +100,16 @@ def bundle_rows(documents: DataFrame) -> DataFrame:
         doc.alias("complete_raw"),
         _get(doc, "$.id").alias("patient_id"),
         _get(doc, "$.resourceType").alias("resource_type"),
-        F.array_size(_get(doc, "$.entry", "array<variant>")).cast("int").alias("entry_count"),
+        F.array_size(entry_array(doc)).cast("int").alias("entry_count"),
         "load_time", "source_file",
     )
 
 
+def entry_array(doc: Column) -> Column:
+    """A document's entries; NULL if ``entry`` is missing or not an array."""
+    return _get(doc, "$.entry", "array<variant>")
+
+
 def entries(bundles: DataFrame) -> DataFrame:
     """One row per element of each bundle's ``entry`` array, as ``resource``.
 
@@ -112,7 +117,7 @@ def entries(bundles: DataFrame) -> DataFrame:
     """
     return bundles.select(
         F.col("patient_id").alias("bundle_id"), "load_time", "source_file",
-        F.explode(_get(F.col("complete_raw"), "$.entry", "array<variant>")).alias("entry"),
+        F.explode(entry_array(F.col("complete_raw"))).alias("entry"),
     ).select("bundle_id", "load_time", "source_file",
              _get(F.col("entry"), "$.resource", "variant").alias("resource"))
 
@@ -168,15 +173,26 @@ def billed_value(resource: Column) -> Column:
             .when(kind == "STRING", as_text))
 
 
-def extract_claims(bundles: DataFrame, lineage: bool = False) -> DataFrame:
+def claim_amount(resource: Column) -> Column:
+    """The billed value of a valid claim; NULL for any other resource."""
+    billed = billed_value(resource)
+    is_claim = (_get(resource, "$.resourceType") == "Claim") & _get(resource, "$.id").isNotNull()
+    return F.when(is_claim & (billed > 0), billed)
+
+
+def extract_claims(bundles: DataFrame, lineage: bool = False, details: bool = False) -> DataFrame:
     """Valid claims: an id and a billed value above zero.
 
     ``patient_id_raw`` drops every ``urn:uuid:`` prefix; ``claim_date`` is the
     first ten characters of ``created`` read as an ISO date, so the local
-    date of a zoned timestamp is kept.
+    date of a zoned timestamp is kept. ``details`` adds the hospital and the first
+    diagnosis that the claim names, as written.
     """
     r = F.col("resource")
     extra = ["bundle_id", "load_time", "source_file"] if lineage else []
+    if details:
+        extra += [F.regexp_replace(_get(r, "$.provider.reference"), "^Organization/", "").alias("provider_ccn"),
+                  _get(r, "$.diagnosis[0].diagnosisCodeableConcept.coding[0].code").alias("diagnosis_code")]
     claims = _of_type(entries(bundles), "Claim").select(
         _get(r, "$.id").alias("claim_id"),
         F.replace(_get(r, "$.patient.reference"), F.lit("urn:uuid:"), F.lit("")).alias("patient_id_raw"),
