@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestar.functions import age_band, date_parts, parse_number, severity_tier, severity_tier_alt
 from carestar.operators.keys import assign_keys, max_key
-from carestar.operators.scd import Scd2Spec, new_versions, scd1_apply
-
-log = logging.getLogger(__name__)
+from carestar.operators.scd import Scd2Spec, new_versions
 
 PATIENT = Scd2Spec(
     name="patient_dim", sk="patient_sk", key="patient_id",
@@ -122,26 +119,3 @@ def empty_diagnosis_dim(spark) -> DataFrame:
     return spark.createDataFrame(
         [], "diag_sk bigint, icd10_code string, description string, chapter string, "
             "severity_tier string")
-
-
-def apply_code_releases(existing: DataFrame, icd_codes: DataFrame, publish) -> DataFrame:
-    """One overwrite-in-place run per code-list file, in load order.
-
-    ``publish(df)`` stores each run's dimension in one write and returns it.
-    A release that repeats a code cannot be applied: that run is rejected,
-    the dimension stays as it was, and later releases still load. The number
-    of releases is small (one file per code-list edition), so they are listed
-    on the driver.
-    """
-    releases = (icd_codes.groupBy("source_file").agg(F.min("load_time").alias("t"))
-                .orderBy("t", "source_file").collect())
-    dim = existing
-    for release in releases:
-        source = classify_diagnoses(icd_codes.where(F.col("source_file") == release[0]))
-        try:
-            updated = scd1_apply(dim, source, "icd10_code", "diag_sk", DIAGNOSIS_COLUMNS[2:])
-        except ValueError as err:
-            log.warning("code-list release %s rejected: %s", release[0], err)
-            continue
-        dim = publish(updated)
-    return dim

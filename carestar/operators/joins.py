@@ -18,8 +18,9 @@ row, as an equi-join does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 # Dimensions up to this many rows, and this many estimated bytes, are
 # broadcast to every task.
@@ -60,29 +61,39 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS,
 
 def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
            how: str = "left", max_broadcast_rows: int = BROADCAST_ROWS,
-           hot_share: float = HOT_SHARE, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+           hot_share: float = HOT_SHARE, salt_buckets: int = SALT_BUCKETS, also: Column | None = None) -> DataFrame:
     """Join ``fact`` to ``dim`` on ``fact[fact_key] == dim[dim_key]``.
 
-    ``dim_key`` is dropped from the result; ``how`` is ``left`` or ``inner``.
+    ``dim_key`` is dropped from the result; ``how`` is ``left`` or ``inner``. ``also`` is a
+    further condition on a pair of rows, such as a range of dates.
     """
     small = bounded_broadcast(dim, max_broadcast_rows)
     # Past the bound, hot keys are salted instead.
     if small is not None:
-        return fact.join(small, fact[fact_key] == small[dim_key], how).drop(small[dim_key])
-    return salted_join(fact, dim, fact_key, dim_key, how, hot_share, salt_buckets)
+        match = fact[fact_key] == small[dim_key]
+        return fact.join(small, match if also is None else match & also, how).drop(small[dim_key])
+    return salted_join(fact, dim, fact_key, dim_key, how, hot_share, salt_buckets, also)
+
+
+def hot_keys(fact: DataFrame, key: str, share: float) -> DataFrame:
+    """Keys with more than a share of the rows, found in one pass over that column.
+
+    At most 1 / share keys can have that many, so only the most frequent ones reach Spark's driver.
+    """
+    seen = Observation()
+    counts = (fact.where(F.col(key).isNotNull()).groupBy(key).count()
+              .observe(seen, F.coalesce(F.sum("count"), F.lit(0)).alias("rows")))
+    top = counts.orderBy(F.desc("count")).limit(int(1 / share) + 1).collect()
+    least = max(1, int(seen.get["rows"] * share))
+    schema = StructType([StructField("__hot_key", fact.schema[key].dataType), StructField("__hot", BooleanType())])
+    return fact.sparkSession.createDataFrame([(row[0], True) for row in top if row[1] > least], schema)
 
 
 def salted_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                 how: str = "left", hot_share: float = HOT_SHARE,
-                salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+                salt_buckets: int = SALT_BUCKETS, also: Column | None = None) -> DataFrame:
     """Shuffle join that splits hot keys over ``salt_buckets`` tasks."""
-    total = fact.count()
-    threshold = max(1, int(total * hot_share))
-    # At most 1 / hot_share keys can pass the threshold, so this side is bounded.
-    hot = (fact.where(F.col(fact_key).isNotNull()).groupBy(fact_key).count()
-           .where(F.col("count") > threshold)
-           .select(F.col(fact_key).alias("__hot_key"), F.lit(True).alias("__hot")))
-    hot = F.broadcast(hot)
+    hot = F.broadcast(hot_keys(fact, fact_key, hot_share))
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salt_buckets))
     fact_s = (fact.join(hot, fact[fact_key] == hot["__hot_key"], "left")
               .withColumn("__salt", F.when(F.col("__hot") | F.col(fact_key).isNull(), spread)
@@ -93,6 +104,6 @@ def salted_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                  F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
                  .otherwise(F.array(F.lit(0)))))
              .drop("__hot_key", "__hot"))
-    joined = fact_s.join(dim_s, (fact_s[fact_key] == dim_s[dim_key])
-                         & (fact_s["__salt"] == dim_s["__salt"]), how)
+    match = (fact_s[fact_key] == dim_s[dim_key]) & (fact_s["__salt"] == dim_s["__salt"])
+    joined = fact_s.join(dim_s, match if also is None else match & also, how)
     return joined.drop(dim_s[dim_key]).drop(fact_s["__salt"]).drop(dim_s["__salt"])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestar.functions import capacity_tier, drug_type, parse_number, parse_us_date, safe_pct
@@ -10,6 +12,7 @@ from carestar.functions.numbers import WHOLE
 from carestar.operators.dims import current
 from carestar.operators.facts import capacity_measures
 from carestar.operators.joins import lookup
+from carestar.sources.raw import DRUG_FIELDS
 
 SUMMARY_GROUPS = ("year", "month", "quarter", "month_name", "claim_decision", "gender",
                   "age_band", "insurance_tier", "state_code", "type_of_control",
@@ -69,19 +72,36 @@ def monthly_trend(by_month: DataFrame) -> DataFrame:
             .select("year", "month_name", "total_claims", "total_billed", "total_paid"))
 
 
+def prescriber_sums(drug_data: DataFrame) -> DataFrame:
+    """Claims, cost and beneficiaries by prescriber and drug, each raw value rounded to a whole number.
+
+    A map-side partial aggregate, which also collapses the dominant prescribers. Sums of
+    different rows can be stored and added up later.
+    """
+    return drug_data.groupBy("prscrbr_npi", "brnd_name", "gnrc_name").agg(
+        F.sum(parse_number("tot_clms")).cast(WHOLE).alias("__clms"),
+        F.sum(parse_number("tot_drug_cst")).cast(WHOLE).alias("__cost"),
+        F.sum(parse_number("tot_benes")).cast(WHOLE).alias("__benes"))
+
+
+def add_up(sums: DataFrame) -> DataFrame:
+    """Stored sums of several batches as one row a prescriber and drug."""
+    return sums.groupBy("prscrbr_npi", "brnd_name", "gnrc_name").agg(
+        *(F.sum(name).cast(WHOLE).alias(name) for name in ("__clms", "__cost", "__benes")))
+
+
 def drug_analytics(drug_data: DataFrame, physician_dim: DataFrame) -> DataFrame:
     """Claims, cost and beneficiaries by drug and the prescriber's current
-    specialty and state.
+    specialty and state, from raw rows."""
+    return drug_mart(prescriber_sums(drug_data), physician_dim)
 
-    Raw rows are first summed per prescriber and drug (a map-side partial
-    aggregate that also collapses the dominant prescribers), then matched to
-    the current prescriber versions and summed again. Each raw value is
-    rounded to a whole number before summing.
+
+def drug_mart(per_prescriber: DataFrame, physician_dim: DataFrame) -> DataFrame:
+    """The drug mart from sums by prescriber and drug.
+
+    Sums are matched to the prescriber versions that are current now, so a prescriber who
+    changed takes all earlier prescriptions along.
     """
-    per_prescriber = drug_data.groupBy("prscrbr_npi", "brnd_name", "gnrc_name").agg(
-        F.sum(parse_number("tot_clms")).alias("__clms"),
-        F.sum(parse_number("tot_drug_cst")).alias("__cost"),
-        F.sum(parse_number("tot_benes")).alias("__benes"))
     prescribers = current(physician_dim).select(
         F.col("npi").alias("__npi"), F.col("prscrbr_type").alias("specialty"),
         F.col("prscrbr_state").alias("state"))
@@ -96,6 +116,50 @@ def drug_analytics(drug_data: DataFrame, physician_dim: DataFrame) -> DataFrame:
                       "total_claims", "total_cost", "total_benes")
 
 
+def drug_cost_by_year(drug_data: DataFrame) -> DataFrame:
+    """Yearly cost of each drug, and its growth since the latest earlier year that has it.
+
+    The year is the folder that the prescriptions landed in. Lines of a year that are
+    equal in all data fields count once, whichever files they came from; they are compared by a
+    digest, so that whole lines are not shuffled.
+    """
+    fields = F.to_json(F.struct(*DRUG_FIELDS), {"ignoreNullFields": "false"})
+    year = F.nullif(F.regexp_extract("source_file", "^MUP_CSV/([0-9]{4})/", 1), F.lit("")).cast("int")
+    lines = drug_data.select(
+        year.alias("data_year"), F.unhex(F.sha2(fields, 256)).alias("line"), F.col("gnrc_name").alias("generic_name"), "prscrbr_npi",
+        parse_number("tot_clms").alias("claims"), parse_number("tot_drug_cst").alias("cost")).distinct()
+    years = lines.groupBy("data_year", "generic_name").agg(
+        F.count_distinct("prscrbr_npi").alias("prescribers"), F.sum("claims").cast(WHOLE).alias("total_claims"),
+        F.sum("cost").cast(WHOLE).alias("total_cost"))
+    known = F.col("data_year").isNotNull()
+    # A drug has one row a year.
+    by_year = Window.partitionBy("generic_name", known).orderBy("data_year")
+    previous = F.when(known, F.lag("total_cost").over(by_year))
+    growth = (F.col("total_cost") - F.col("previous_cost")).cast("double") * 100 / F.nullif(F.col("previous_cost").cast("double"), F.lit(0.0))
+    return years.withColumn("previous_cost", previous).withColumn("growth_pct", growth).select(
+        "data_year", "generic_name", "prescribers", "total_claims", "total_cost", "previous_cost", "growth_pct")
+
+
+def dashboard_figures(claims_mart: DataFrame, patient_mart: DataFrame, drug_mart: DataFrame, capacity_mart: DataFrame) -> DataFrame:
+    """The headline figures of the four marts, a row each; every mart is read once."""
+    def total(name: str) -> Column:
+        return F.sum(name).cast(WHOLE)
+
+    claims, billed, paid = map(total, ("total_claims", "total_billed", "total_paid"))
+    denied = F.coalesce(F.sum(F.when(F.col("claim_decision") == "DENIED", F.col("total_claims"))), F.lit(0))
+    over = F.when(F.col("capacity_tier") == "OVER CAPACITY", F.col("provider_ccn"))
+    figures = [
+        (claims_mart, {"claims": claims, "billed": billed, "paid": paid, "denial_rate_pct": safe_pct(denied, claims),
+                       "collection_rate_pct": safe_pct(paid, billed)}),
+        (patient_mart, {"patients": F.count_distinct("patient_id")}),
+        (drug_mart, {"drug_claims": total("total_claims"), "drug_cost": total("total_cost"), "drug_benes": total("total_benes")}),
+        (capacity_mart, {"facilities": F.count_distinct("provider_ccn"), "facilities_over_capacity": F.count_distinct(over)}),
+    ]
+    rows = [mart.agg(*(value.cast("decimal(38,2)").alias(kpi) for kpi, value in named.items()))
+            .unpivot([], list(named), "kpi", "value") for mart, named in figures]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def capacity_kpi(fact_capacity: DataFrame, facility_dim: DataFrame, date_dim: DataFrame,
                  hospital_cost: DataFrame) -> DataFrame:
     """Each capacity fact with facility attributes, licensed beds from every

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestar.functions import parse_number
@@ -221,32 +221,20 @@ def repeated_raw_rows(raw_tables: dict[str, tuple[DataFrame, list[str]]]) -> Dat
     """Per raw table and file: rows, and rows repeating an earlier row's data.
 
     Rows are ordered by load time, then file. Among rows with equal data
-    fields all but the first are repeats, so per group of equal data the
-    first row's file is found with one aggregate (``min_by`` over the order)
-    and every other row is a repeat; no window holds a whole group. Data fields
+    fields all but the first are repeats. Rows are grouped once, by data and file; what
+    is left of a group, a row a file, shows where its first row is. Data fields
     are compared by their SHA-256, so that no document is ever shuffled.
     """
     frames = []
     for name, (t, data_cols) in raw_tables.items():
         data = F.to_json(F.struct(*data_cols), {"ignoreNullFields": "false"})
-        rows = t.select(F.unhex(F.sha2(data, 256)).alias("__d"), "load_time", "source_file")
-        order = F.struct("load_time", "source_file")
-        firsts = (rows.groupBy("__d")
-                  .agg(F.min(order).alias("__first"), F.count(F.lit(1)).alias("__n")))
-        per_file_total = rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("total_rows"))
-        # Repeats per group land in the files of the group's rows: each file
-        # loses one repeat for the group's first row.
-        per_file_group = rows.groupBy("__d", "source_file").agg(
-            F.count(F.lit(1)).alias("__in_file"))
-        with_first = per_file_group.join(firsts, "__d")
-        repeats = with_first.select(
-            "source_file",
-            (F.col("__in_file") - F.when(F.col("__first.source_file") == F.col("source_file"), 1)
-             .otherwise(0)).alias("__rep"))
-        per_file_rep = repeats.groupBy("source_file").agg(F.sum("__rep").alias("repeat_rows"))
-        frames.append(per_file_total.join(per_file_rep, "source_file", "left").select(
-            F.lit(name).alias("table_name"), "source_file", "total_rows",
-            F.coalesce(F.col("repeat_rows"), F.lit(0)).cast("bigint").alias("repeat_rows")))
+        groups = (t.groupBy(F.unhex(F.sha2(data, 256)).alias("__data"), "source_file")
+                  .agg(F.count("*").alias("__rows"), F.min("load_time").alias("__loaded")))
+        first = F.min(F.struct("__loaded", "source_file")).over(Window.partitionBy("__data"))
+        repeats = F.col("__rows") - (F.col("__first.source_file") == F.col("source_file")).cast("int")
+        frames.append(groups.withColumn("__first", first).groupBy("source_file").agg(
+            F.sum("__rows").alias("total_rows"), F.sum(repeats).alias("repeat_rows"))
+            .select(F.lit(name).alias("table_name"), "source_file", "total_rows", "repeat_rows"))
     return _union(frames)
 
 

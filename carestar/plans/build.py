@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from carestar.operators import dims, facts, marts
 from carestar.operators.dims import FACILITY, PATIENT, PHYSICIAN
 from carestar.operators.facts import CAPACITY_COLUMNS, CLAIM_COLUMNS, DRUG_SPEND_COLUMNS
-from carestar.operators.scd import Scd2Spec, scd2_apply
+from carestar.operators.releases import apply_releases, judge_releases
+from carestar.operators.scd import Scd2Spec, scd2_apply, scd2_replay
 from carestar.plans.warehouse import Warehouse
 from carestar.session import apply_job_conf, new_run_root
 from carestar.sources import bundles as bundle_src
@@ -65,7 +66,7 @@ class WarehouseBuild:
     def claims(self) -> DataFrame:
         """Extracted valid claims with the bundle id and lineage."""
         return self._once("claims", lambda: self.wh.publish(
-            "claims_extract", bundle_src.extract_claims(self.bundles(), lineage=True)))
+            "claims_extract", bundle_src.extract_claims(self.bundles(), lineage=True, details=True)))
 
     def patients(self) -> DataFrame:
         """Patient resources with lineage (read from the stored bundles)."""
@@ -96,10 +97,12 @@ class WarehouseBuild:
             "date_dim", dims.load_date_dim(None, self.claims())))
 
     def diagnosis_dim(self) -> DataFrame:
-        """One overwrite-in-place run per code-list file, in load order."""
-        return self._once("diagnosis_dim", lambda: dims.apply_code_releases(
-            dims.empty_diagnosis_dim(self.spark), self.raw("icd_codes"),
-            lambda df: self.wh.publish("diagnosis_dim", df)))
+        """All code-list releases applied in load order."""
+        def make():
+            codes, empty = self.raw("icd_codes"), dims.empty_diagnosis_dim(self.spark)
+            outcomes = self.wh.append("code_list_releases", judge_releases(codes))
+            return self.wh.publish("diagnosis_dim", apply_releases(empty, codes, outcomes))
+        return self._once("diagnosis_dim", make)
 
     # -- two-run dimensions ------------------------------------------------
     def _two_runs(self, spec: Scd2Spec, source: DataFrame, first: dt.date, second: dt.date,
@@ -114,6 +117,13 @@ class WarehouseBuild:
         return self._once("patient_dim_2", lambda: self._two_runs(
             PATIENT, self.patients(), FIRST_RUN, SECOND_RUN, "patient_dim_history"))
 
+    def patient_history(self) -> DataFrame:
+        """All patient versions, as if loaded once per load day, in order."""
+        def make():
+            source = self.patients().withColumn("as_of", F.to_date("load_time")).withColumn("run", F.unix_date("as_of"))
+            return self.wh.publish("patient_dim_replayed", scd2_replay(source, PATIENT))
+        return self._once("patient_history", make)
+
     def facility_dim_two_runs(self) -> DataFrame:
         return self._once("facility_dim_2", lambda: self._two_runs(
             FACILITY, dims.extract_facilities(self.raw("hospital_cost"), lineage=True),
@@ -182,7 +192,7 @@ class StoredWarehouse(WarehouseBuild):
     """
 
     _TABLES = {
-        "bundles": "patient_raw", "patient_dim_2": "patient_dim", "facility_dim_2": "facility_dim",
+        "bundles": "patient_raw", "claims": "claims_extract", "patient_dim_2": "patient_dim", "patient_history": "patient_dim", "facility_dim_2": "facility_dim",
         "physician_dim_2": "physician_dim", "claims_summary": "gold_claims_summary",
         "drug_analytics": "gold_drug_analytics", "capacity_kpi": "gold_capacity_kpi",
         "patient_summary": "gold_patient_summary",
@@ -199,6 +209,3 @@ class StoredWarehouse(WarehouseBuild):
 
     def raw(self, name: str) -> DataFrame:
         return super().raw(name) if self.source_dir else self.wh.read(f"raw_{name}")
-
-    def claims(self) -> DataFrame:
-        return bundle_src.extract_claims(self.bundles(), lineage=True)

@@ -14,8 +14,9 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestar.operators import claims as claim_reports
 from carestar.operators import dims, facts, marts, quality
-from carestar.operators.dims import FACILITY, PATIENT, PHYSICIAN
+from carestar.operators.dims import FACILITY, PHYSICIAN
 from carestar.operators.joins import lookup
 from carestar.operators.scd import scd2_replay
 from carestar.plans.build import StoredWarehouse, WarehouseBuild
@@ -177,10 +178,7 @@ def _file_runs(rows: DataFrame) -> DataFrame:
 @job
 def patient_dim_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Patient history as if loaded once per load day, in order."""
-    b = _build(spark, source_dir, "patient_dim_history_replay")
-    source = (b.patients().withColumn("as_of", F.to_date("load_time"))
-              .withColumn("run", F.unix_date("as_of")))
-    return b.wh.publish("patient_dim_replayed", scd2_replay(source, PATIENT))
+    return _build(spark, source_dir, "patient_dim_history_replay").patient_history()
 
 
 def _physician_history(b: WarehouseBuild) -> DataFrame:
@@ -313,8 +311,46 @@ def capacity_by_fiscal_year(spark: SparkSession, source_dir: str) -> DataFrame:
 @report
 def current_claims(b: WarehouseBuild) -> DataFrame:
     """Every claim once, as last submitted."""
-    claims = b.claims()
-    return marts.current_claims(facts.adjudicate(claims.withColumn("billed_cents", F.col("billed_amount"))))
+    return marts.current_claims(facts.adjudicate(b.claims().withColumn("billed_cents", F.col("billed_amount"))))
+
+
+@report
+def claims_with_patient_history(b: WarehouseBuild) -> DataFrame:
+    """Every claim with the patient's attributes on the day it landed."""
+    return claim_reports.claims_with_patient_history(b.claims(), b.patient_history())
+
+
+@report
+def claims_by_diagnosis(b: WarehouseBuild) -> DataFrame:
+    """Claims, billing and denials by the diagnosis that claims name."""
+    return claim_reports.claims_by_diagnosis(b.claims(), b.diagnosis_dim())
+
+
+@report
+def hospital_scorecard(b: WarehouseBuild) -> DataFrame:
+    """Each hospital's claims beside the revenue and income it reports."""
+    return claim_reports.hospital_scorecard(b.claims(), b.raw("hospital_cost"))
+
+
+@job
+def drug_cost_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cost of each drug from year to year, repeated lines counted once."""
+    return marts.drug_cost_by_year(read_raw(spark, source_dir, "drug_data"))
+
+
+@report
+def dashboard(b: WarehouseBuild) -> DataFrame:
+    """Headline figures of the claims, patient, drug and capacity marts."""
+    return marts.dashboard_figures(b.claims_summary(), b.patient_summary(), b.drug_analytics(), b.capacity_kpi())
+
+
+@job
+def dashboard_from_stored_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a warehouse once, then report its headline figures from the stored marts alone."""
+    b = _build(spark, source_dir, "dashboard")
+    for mart in (b.claims_summary, b.patient_summary, b.drug_analytics, b.capacity_kpi):
+        mart()
+    return dashboard(spark, warehouse=b.wh.root)
 
 
 @report

@@ -7,10 +7,11 @@ newly loaded rows for an incremental one) and, in order:
 2. applies the versioned loads (patients, facilities, prescribers), the
    code-list releases and the date dimension to the batch,
 3. appends the batch's facts keyed against the current dimensions,
-4. rebuilds the five marts from all facts and raw rows.
+4. rebuilds the five marts from all facts, the cost reports and the prescriptions' stored sums.
 
 Each dimension is published in one write per run; facts and raw tables only
-grow. Returns the row count of every table after the run.
+grow. A run that stopped halfway is repeated by the next one, which overwrites what
+it left. Returns the row count of every table after the run.
 """
 
 from __future__ import annotations
@@ -23,62 +24,83 @@ from pyspark.sql import functions as F
 from carestar.operators import dims, facts, marts, quality
 from carestar.operators.dims import FACILITY, PATIENT, PHYSICIAN
 from carestar.operators.facts import CAPACITY_COLUMNS, CLAIM_COLUMNS, DRUG_SPEND_COLUMNS
+from carestar.operators.releases import apply_releases, judge_releases
 from carestar.operators.scd import Scd2Spec, scd2_apply
 from carestar.plans.build import FIRST_RUN, SECOND_RUN
-from carestar.plans.warehouse import Warehouse
+from carestar.plans.warehouse import FINISHED, Warehouse
 from carestar.session import apply_job_conf, new_run_root
 from carestar.sources import bundles as bundle_src
 from carestar.sources.raw import FEED_TABLES, RAW_TABLES, read_raw
-from carestar.streaming.ingest import loaded_batches, loaded_rows
+from carestar.streaming.ingest import loaded_batches, loaded_files, loaded_rows
 
 STORED_TABLES = ("patient_dim", "facility_dim", "physician_dim", "diagnosis_dim", "date_dim", "fact_claims",
                  "fact_drug_spend", "fact_capacity", "gold_claims_summary", "gold_drug_analytics",
                  "gold_capacity_kpi", "gold_patient_summary")
-# Which loaded micro-batches the warehouse has taken in.
-REFRESHES = "refreshes"
+# Sums of prescriptions by prescriber and drug, a part for each run.
+DRUG_SUMS = "drug_sums"
 
 
 def _versioned(wh: Warehouse, spec: Scd2Spec, source: DataFrame, as_of: dt.date) -> DataFrame:
-    if wh.exists(spec.name):
-        return wh.publish(spec.name, scd2_apply(wh.read(spec.name), source, spec, as_of))
+    before = wh.before(spec.name)
+    if before is not None:
+        return wh.publish(spec.name, scd2_apply(before, source, spec, as_of))
     return wh.publish(spec.name, dims.initial_load(source, spec, as_of))
 
 
+def _drug_mart(wh: Warehouse, drug_data: DataFrame, physician_dim: DataFrame) -> DataFrame:
+    """Add new prescriptions to the stored sums and publish the mart from them.
+
+    No earlier prescription is read again, also if prescribers have changed.
+    """
+    sums = wh.append(DRUG_SUMS, marts.prescriber_sums(drug_data))
+    return wh.publish("gold_drug_analytics", marts.drug_mart(marts.add_up(sums), physician_dim))
+
+
+def code_releases(wh: Warehouse, icd_codes: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Record what became of new code-list releases and publish the diagnosis dimension.
+
+    ``files`` names the releases' files where some may have no rows.
+    """
+    existing = wh.before("diagnosis_dim")
+    if existing is None:
+        existing = dims.empty_diagnosis_dim(wh.spark)
+    recorded = wh.added_before("code_list_releases")
+    last = recorded.agg(F.max("release_no")).first()[0] if recorded is not None else None
+    wh.append("code_list_releases", judge_releases(icd_codes, existing, files, after=last or 0))
+    return wh.publish("diagnosis_dim", apply_releases(existing, icd_codes, wh.added("code_list_releases")))
+
+
 def run_batch(spark: SparkSession, wh: Warehouse, batch: dict[str, DataFrame], as_of: dt.date,
               drug_spend_as_of: dt.date | None = None,
-              raw_tables: dict[str, DataFrame] | None = None,
-              documents: DataFrame | None = None) -> DataFrame:
+              raw_tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Apply one batch of raw rows to the warehouse; returns table row counts.
 
-    ``raw_tables`` are the raw tables as loaded so far (this batch included),
-    which the drug and capacity marts read whole. When the caller has no raw
+    ``raw_tables`` are the raw tables as loaded so far (this batch included), of
+    which the capacity mart reads the cost reports. When the caller has no raw
     layer of its own, leave it out: the batch is then appended to raw copies
-    kept in the warehouse. ``documents`` are the batch's bundles where they have
-    been parsed already; ``batch`` then needs no ``bundle_docs``.
+    kept in the warehouse.
     """
     apply_job_conf(spark)
-    if raw_tables is None:
-        for name in RAW_TABLES:
-            wh.append(f"raw_{name}", batch[name])
-        raw_tables = {name: wh.read(f"raw_{name}") for name in RAW_TABLES}
-    if documents is None:
+    with wh.run():
+        if raw_tables is None:
+            raw_tables = {name: wh.append(f"raw_{name}", batch[name]) for name in RAW_TABLES}
         documents = bundle_src.loaded_documents(
             batch["bundle_docs"], stage=lambda df: wh.publish("documents_checked", df))
-    new_bundles = bundle_src.bundle_rows(documents)
-    wh.append("patient_raw", new_bundles)
-    claims = bundle_src.extract_claims(new_bundles)
-    patients = bundle_src.extract_patients(new_bundles)
+        return _apply(wh, batch, documents, raw_tables["hospital_cost"], as_of, drug_spend_as_of)
+
+
+def _apply(wh: Warehouse, batch: dict[str, DataFrame], documents: DataFrame, raw_cost: DataFrame, as_of: dt.date,
+           drug_spend_as_of: dt.date | None = None, code_files: DataFrame | None = None) -> DataFrame:
+    """Bring dimensions, facts and marts up to date with a batch and its parsed ``documents``."""
+    wh.append("patient_raw", bundle_src.bundle_rows(documents))
+    wh.append("claims_extract", bundle_src.extract_claims(wh.added("patient_raw"), lineage=True, details=True))
+    claims, patients = wh.added("claims_extract"), bundle_src.extract_patients(wh.added("patient_raw"))
 
     patient_dim = _versioned(wh, PATIENT, patients, as_of)
     facility_dim = _versioned(wh, FACILITY, dims.extract_facilities(batch["hospital_cost"]), as_of)
     physician_dim = _versioned(wh, PHYSICIAN, dims.extract_physicians(batch["drug_data"]), as_of)
-    previous_dates = wh.read("date_dim") if wh.exists("date_dim") else None
-    date_dim = wh.publish("date_dim", dims.load_date_dim(previous_dates, claims))
-
-    previous_codes = (wh.read("diagnosis_dim") if wh.exists("diagnosis_dim")
-                      else wh.publish("diagnosis_dim", dims.empty_diagnosis_dim(spark)))
-    diagnosis_dim = dims.apply_code_releases(previous_codes, batch["icd_codes"],
-                                             lambda df: wh.publish("diagnosis_dim", df))
+    date_dim = wh.publish("date_dim", dims.load_date_dim(wh.before("date_dim"), claims))
+    diagnosis_dim = code_releases(wh, batch["icd_codes"], code_files)
 
     fact_claims = wh.append_keyed("fact_claims", facts.claim_fact_rows(
         facts.adjudicate(claims), patient_dim, date_dim), "claim_sk", CLAIM_COLUMNS)
@@ -88,8 +110,6 @@ def run_batch(spark: SparkSession, wh: Warehouse, batch: dict[str, DataFrame], a
     fact_capacity = wh.append_keyed("fact_capacity", facts.capacity_fact_rows(
         batch["hospital_cost"], facility_dim, date_dim), "capacity_sk", CAPACITY_COLUMNS)
 
-    raw_drug = raw_tables["drug_data"]
-    raw_cost = raw_tables["hospital_cost"]
     summary = wh.publish("gold_claims_summary", marts.claims_summary(
         fact_claims, patient_dim, date_dim, facility_dim, diagnosis_dim))
     tables = {
@@ -97,8 +117,7 @@ def run_batch(spark: SparkSession, wh: Warehouse, batch: dict[str, DataFrame], a
         "diagnosis_dim": diagnosis_dim, "date_dim": date_dim, "fact_claims": fact_claims,
         "fact_drug_spend": fact_drug, "fact_capacity": fact_capacity,
         "gold_claims_summary": summary,
-        "gold_drug_analytics": wh.publish("gold_drug_analytics",
-                                          marts.drug_analytics(raw_drug, physician_dim)),
+        "gold_drug_analytics": _drug_mart(wh, batch["drug_data"], physician_dim),
         "gold_capacity_kpi": wh.publish("gold_capacity_kpi", marts.capacity_kpi(
             fact_capacity, facility_dim, date_dim, raw_cost)),
         "mv_claims_by_month": wh.view("mv_claims_by_month", marts.claims_by_month(summary)),
@@ -115,30 +134,23 @@ def refresh_from_streams(spark: SparkSession, ingested: str, warehouse: str, as_
     earlier refresh took are applied, and their cost reports get their fiscal
     year. Without new files nothing changes. Returns the tables' row counts.
 
-    A refresh that stopped halfway has left some facts behind, so the next one
-    raises an error. Refresh into a new folder then: the streams keep all rows.
+    A refresh that stopped halfway is repeated by the next one, with any files that
+    have come since.
     """
     apply_job_conf(spark)
     wh = Warehouse(spark, warehouse)
     batches = loaded_batches(spark, ingested)
-    if wh.exists(REFRESHES):
-        taken = wh.read(REFRESHES).groupBy("ingest").agg(F.bool_or("finished").alias("finished"))
-        if not taken.where("not finished").isEmpty():
-            raise RuntimeError(f"an earlier refresh of {warehouse} stopped halfway; refresh into a new folder")
-        batches = batches.join(taken, "ingest", "left_anti")
+    if wh.exists(FINISHED):
+        batches = batches.join(wh.read(FINISHED), "ingest", "left_anti")
     # One name for each micro-batch since the last refresh.
     new = [row["ingest"] for row in batches.collect()]
-    if not new and wh.exists(REFRESHES):
+    if not new and wh.exists(FINISHED):
         return quality.table_row_counts({name: wh.read(name) for name in STORED_TABLES})
-    marks = spark.createDataFrame([(name,) for name in new], "ingest string")
-    wh.append(REFRESHES, marks.withColumn("finished", F.lit(False)))
-    batch = {table: loaded_rows(spark, ingested, feed, new) for feed, table in FEED_TABLES.items()}
-    documents = batch.pop("bundle_docs").withColumnRenamed("raw_column", "doc")
-    reports = wh.append("raw_hospital_cost", facts.with_fiscal_year(batch["hospital_cost"]))
-    counts = run_batch(spark, wh, batch, as_of, documents=documents, raw_tables={
-        "drug_data": loaded_rows(spark, ingested, "MUP_CSV"), "hospital_cost": reports})
-    wh.append(REFRESHES, marks.withColumn("finished", F.lit(True)))
-    return counts
+    with wh.run(taken=spark.createDataFrame([(name,) for name in new], "ingest string")):
+        batch = {table: loaded_rows(spark, ingested, feed, new) for feed, table in FEED_TABLES.items()}
+        documents = batch.pop("bundle_docs").withColumnRenamed("raw_column", "doc")
+        reports = wh.append("raw_hospital_cost", facts.with_fiscal_year(batch["hospital_cost"]))
+        return _apply(wh, batch, documents, reports, as_of, code_files=loaded_files(spark, ingested, "icd_text", new))
 
 
 def _raw_batch(spark: SparkSession, source_dir: str, where=None) -> dict[str, DataFrame]:
@@ -165,3 +177,15 @@ def warehouse_incremental_refresh(spark: SparkSession, source_dir: str,
     run_batch(spark, wh, earlier, cutoff, raw_tables=earlier)
     return run_batch(spark, wh, _raw_batch(spark, source_dir, F.col("load_time") >= boundary),
                      SECOND_RUN, raw_tables=_raw_batch(spark, source_dir))
+
+
+def drug_mart_from_new_rows(spark: SparkSession, source_dir: str, cutoff: dt.date = FIRST_RUN) -> DataFrame:
+    """The drug mart after two refreshes, of which the second reads only the rows loaded since ``cutoff``."""
+    apply_job_conf(spark)
+    wh = Warehouse(spark, new_run_root(spark, "drug_mart_from_new_rows"))
+    rows = read_raw(spark, source_dir, "drug_data")
+    later = F.col("load_time") >= F.lit(f"{cutoff.isoformat()} 00:00:00Z").cast("timestamp")
+    for new, as_of in ((rows.where(~later), cutoff), (rows.where(later), SECOND_RUN)):
+        with wh.run():
+            mart = _drug_mart(wh, new, _versioned(wh, PHYSICIAN, dims.extract_physicians(new), as_of))
+    return mart
