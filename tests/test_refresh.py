@@ -66,10 +66,48 @@ def test_only_new_files_reach_the_warehouse(spark, tmp_path):
     spent = jobs.patient_summary(spark, warehouse=warehouse).collect()
     assert {r.patient_id: (r.total_claims, r.total_billed) for r in spent} == {"ann": (2, 300), "bob": (1, 300)}
 
-    # A refresh that began and never ended has left the facts in doubt.
-    stored.append(refresh.REFRESHES, spark.createDataFrame([("lost", False)], "ingest string, finished boolean"))
-    with pytest.raises(RuntimeError, match="stopped halfway"):
-        run()
+
+def test_a_refresh_that_stopped_is_repeated_whole(spark, tmp_path, monkeypatch):
+    landing, ingested = tmp_path / "landing", str(tmp_path / "ingested")
+
+    def drugs(*npis):
+        return "header\n" + "".join(line(DRUG_FIELDS, prscrbr_npi=n, prscrbr_type=t, brnd_name="x", gnrc_name="x", tot_clms="5") + "\n"
+                                    for n, t in npis)
+
+    def tables(warehouse):
+        stored = Warehouse(spark, warehouse)
+        return {name: Counter(map(tuple, stored.read(name).collect()))
+                for name in (*refresh.STORED_TABLES, "drug_sums", "code_list_releases", "claims_extract", "raw_hospital_cost")}
+
+    def load(warehouse):
+        refresh.refresh_from_streams(spark, ingested, str(tmp_path / warehouse), DAY)
+
+    land(landing, "json_file/one.json", bundle("ann", 100))
+    land(landing, "MUP_CSV/one.csv", drugs(("1", "a"), ("1", "b")))
+    land(landing, "icd_text/one.txt", "header\nA00\tfirst\n")
+    catch_up(spark, str(landing), ingested, str(tmp_path / "checkpoints"))
+    load("smooth")
+    load("broken")
+    land(landing, "json_file/two.json", bundle("ann", 300))
+    # Two specialties at once: applied a second time, such a load would expire its own versions.
+    land(landing, "MUP_CSV/two.csv", drugs(("1", "c"), ("1", "d"), ("2", "a")))
+    land(landing, "Cost_csv/one.csv", "header\n" + line(COST_FIELDS, provider_ccn="7", number_of_beds="10") + "\n")
+    land(landing, "icd_text/two.txt", "header\nA00\tsecond\nB00\tnew\n")
+    catch_up(spark, str(landing), ingested, str(tmp_path / "checkpoints"))
+    load("smooth")
+
+    # The refresh stops after two facts have been appended, and again later on.
+    for step in ("capacity_fact_rows", "with_fiscal_year"):
+        with monkeypatch.context() as broken:
+            broken.setattr(refresh.facts, step, lambda *_: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                load("broken")
+    load("broken")
+    smooth, mended = tables(str(tmp_path / "smooth")), tables(str(tmp_path / "broken"))
+    assert mended == smooth
+    assert sorted(row[:3] for row in mended["code_list_releases"]) == [("icd_text/one.txt", 1, "LOADED"), ("icd_text/two.txt", 2, "LOADED")]
+    load("broken")  # nothing new
+    assert tables(str(tmp_path / "broken")) == smooth
 
 
 def test_reports_read_a_stored_warehouse_and_write_nothing(spark, small_dir, tmp_path):
