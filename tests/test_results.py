@@ -3,10 +3,12 @@
 import datetime as dt
 import os
 from collections import Counter, defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
 from carestar.functions.rules import HIGH_CHAPTERS, MEDIUM_CHAPTERS
+from carestar.operators import facts
 from carestar.plans import jobs, refresh
 from carestar.plans.warehouse import Warehouse
 from tests import brute_force as ref
@@ -79,9 +81,9 @@ def test_drug_spend_facts(spark, small_dir, warehouse, raw):
     for r in raw["drug_data"]:
         expected[r.prscrbr_npi is not None, r.brnd_name, r.gnrc_name, *map(number, (r.tot_clms, r.tot_drug_cst, r.tot_benes))] += (
             1 if r.prscrbr_npi is None else len(versions[r.prscrbr_npi]))
-    facts = Warehouse(spark, warehouse).read("fact_drug_spend").collect()
+    stored = Warehouse(spark, warehouse).read("fact_drug_spend").collect()
     assert Counter((r.physician_sk is not None, r.brand_name, r.generic_name, r.total_claims, r.total_drug_cost, r.total_benes)
-                   for r in facts) == expected
+                   for r in stored) == expected
 
     reports, readable = Counter(), Counter()
     for r in raw["hospital_cost"]:
@@ -113,3 +115,30 @@ def test_code_releases_and_conditions_by_severity(spark, warehouse, raw, loaded)
         found[tier, chapter].append(code)
     assert {tuple(r[:2]): tuple(r[2:]) for r in jobs.conditions_by_severity(spark, warehouse=warehouse).collect()} == {
         group: (len(members), len(set(members) - {None})) for group, members in found.items()}
+
+
+def test_claims_summary_with_patients_and_rates(spark, warehouse, claim_facts):
+    groups = defaultdict(list)
+    for version, (_, gender, band), day, *money in claim_facts:
+        calendar = (day.year, day.month, (day.month + 2) // 3, day.strftime("%b")) if day else (None,) * 4
+        groups[(*calendar, money[2], gender, band, None if version is None else "STANDARD", None, None, None, None)].append((version, *money))
+
+    def percent(share, whole):
+        return (Decimal(share) * 100 / whole).quantize(Decimal("0.01"), ROUND_HALF_UP) if whole else None
+
+    expected = Counter()
+    for group, facts in groups.items():
+        billed, paid = (sum(fact[i] for fact in facts) for i in (1, 2))
+        expected[(*group, len(facts), len({fact[0] for fact in facts} - {None}), billed, paid,
+                  percent(sum(fact[3] == "DENIED" for fact in facts), len(facts)), percent(paid, billed))] += 1
+    assert Counter(map(tuple, jobs.claims_summary(spark, warehouse=warehouse).collect())) == expected
+
+
+def test_drug_spend_carries_the_key_of_its_run_date(spark):
+    rows = spark.createDataFrame([("1", "x", "x", "5", "7", None)],
+                                 "prscrbr_npi string, brnd_name string, gnrc_name string, tot_clms string, tot_drug_cst string, tot_benes string")
+    prescribers = spark.createDataFrame([(4, "1", True)], "physician_sk long, npi string, is_current boolean")
+    dates = spark.createDataFrame([(8, DAY - dt.timedelta(days=1)), (9, DAY)], "date_sk long, calendar_date date")
+    assert [(r.physician_sk, r.date_sk) for r in facts.drug_spend_rows(rows, prescribers, dates, DAY).collect()] == [(4, 9)]
+    later = facts.drug_spend_rows(rows, prescribers, dates, DAY + dt.timedelta(days=1))
+    assert [r.date_sk for r in later.collect()] == [None]
