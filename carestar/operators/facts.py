@@ -59,14 +59,14 @@ def date_key_of(date_dim: DataFrame, day: dt.date | str):
     return row["k"]
 
 
-def drug_spend_rows(drug_data: DataFrame, physician_dim: DataFrame, date_dim: DataFrame,
-                    as_of: dt.date | str) -> DataFrame:
-    """Each raw prescription row with its prescriber key and the run date's key."""
+def drug_spend_rows(drug_data: DataFrame, physician_dim: DataFrame, date_dim: DataFrame | None = None,
+                    as_of: dt.date | str | None = None) -> DataFrame:
+    """Each raw prescription row with its prescriber key and the run date's key, NULL without a date dimension."""
     prescribers = current(physician_dim).select("physician_sk", F.col("npi").alias("__npi"))
     rows = lookup(drug_data.select("prscrbr_npi", "brnd_name", "gnrc_name", "tot_clms",
                                    "tot_drug_cst", "tot_benes"),
                   prescribers, "prscrbr_npi", "__npi")
-    run_key = date_key_of(date_dim, as_of)
+    run_key = date_key_of(date_dim, as_of) if date_dim is not None else None
     return rows.select(
         "physician_sk", F.lit(0).cast("bigint").alias("facility_sk"),
         F.lit(run_key).cast("bigint").alias("date_sk"),

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.operators import claims as claim_reports
-from carestar.operators import dims, facts, marts, quality
+from carestar.operators import dims, episodes, facts, marts, outliers, quality
 from carestar.operators.dims import FACILITY, PHYSICIAN
+from carestar.operators.episodes import GAP_DAYS
 from carestar.operators.joins import lookup
 from carestar.operators.scd import scd2_replay
 from carestar.plans.build import StoredWarehouse, WarehouseBuild
@@ -299,7 +300,9 @@ def spend_by_drug_type(b: WarehouseBuild) -> DataFrame:
 def drug_spend_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish drug spend by prescriber state and drug type."""
     b = _build(spark, source_dir, "drug_spend_by_state")
-    return b.wh.publish("gold_drug_spend_by_state", marts.drug_spend_by_state(b.fact_drug_spend(), b.physician_dim()))
+    # The mart has no dates, so the fact's rows do without the date dimension and the claims behind it.
+    rows = facts.drug_spend_rows(b.raw("drug_data"), b.physician_dim())
+    return b.wh.publish("gold_drug_spend_by_state", marts.drug_spend_by_state(rows, b.physician_dim()))
 
 
 @job
@@ -338,6 +341,22 @@ def drug_cost_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.drug_cost_by_year(read_raw(spark, source_dir, "drug_data"))
 
 
+@report
+def care_episodes(b: WarehouseBuild, gap_days: int = GAP_DAYS) -> DataFrame:
+    """Each patient's claims as episodes, separated by more than ``gap_days`` days without a claim."""
+    submitted = facts.adjudicate(b.claims().withColumn("billed_cents", F.col("billed_amount")))
+    return episodes.care_episodes(marts.current_claims(submitted), gap_days)
+
+
+@job
+def implausible_drug_costs(spark: SparkSession, source_dir: str, factor: float = outliers.FACTOR) -> DataFrame:
+    """Publish the prescriptions that cost ``factor`` times their drug's median per claim, and report each drug's cost without them."""
+    b = _build(spark, source_dir, "implausible_drug_costs")
+    judged = outliers.judged_costs(b.raw("drug_data"), factor)
+    b.wh.publish("implausible_prescriptions", judged.where("implausible").drop("implausible"))
+    return outliers.implausible_drug_costs(judged)
+
+
 @report
 def dashboard(b: WarehouseBuild) -> DataFrame:
     """Headline figures of the claims, patient, drug and capacity marts."""

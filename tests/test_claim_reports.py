@@ -6,10 +6,11 @@ import os
 import re
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
+from statistics import median
 
 import pytest
 
-from carestar.operators import releases
+from carestar.operators import outliers, releases
 from carestar.operators.dims import empty_diagnosis_dim
 from carestar.operators.marts import drug_analytics
 from carestar.plans import jobs, refresh
@@ -210,3 +211,44 @@ def test_releases_are_judged_at_once_as_if_one_by_one(spark):
     later = releases.judge_releases(late, first, files, after=2)
     assert sorted(map(tuple, later.collect())) == sorted(map(tuple, outcomes.collect()))[2:]
     assert sorted(map(tuple, releases.apply_releases(first, late, later).collect())) == sorted(map(tuple, dimension.collect()))
+
+
+@pytest.mark.parametrize("gap", [0, 30, 200])
+def test_care_episodes(spark, folder, gap):
+    patients = defaultdict(list)
+    for r in jobs.current_claims(spark, folder).collect():
+        if r.patient_id_raw is not None and r.claim_date is not None:
+            patients[r.patient_id_raw.removeprefix("Patient/")].append((r.claim_date, r.billed_amount, r.paid_amount))
+    expected = Counter()
+    for patient, visits in patients.items():
+        episodes = []
+        for visit in sorted(visits):
+            if not episodes or (visit[0] - episodes[-1][-1][0]).days > gap:
+                episodes.append([])
+            episodes[-1].append(visit)
+        for i, episode in enumerate(episodes):
+            pause = (episode[0][0] - episodes[i - 1][-1][0]).days if i else None
+            expected[(patient, i + 1, episode[0][0], episode[-1][0], len(episode), sum(v[1] for v in episode),
+                      sum(v[2] for v in episode), pause)] += 1
+    assert rows(jobs.care_episodes(spark, folder, gap_days=gap)) == expected
+
+
+@pytest.mark.parametrize("large, factor", [(10_000, 1000), (100, 3)])
+def test_implausible_drug_costs(spark, folder, monkeypatch, large, factor):
+    monkeypatch.setattr(outliers.exact_medians, "__defaults__", (large,))
+    drugs = defaultdict(list)
+    for r in spark.read.parquet(f"{folder}/drug_data.parquet").collect():
+        cost, claims = r.tot_drug_cst and ref.number(r.tot_drug_cst, 2), r.tot_clms and ref.number(r.tot_clms, 0)
+        drugs[r.gnrc_name].append((cost if cost != "" else None, float(cost) / float(claims) if cost not in (None, "") and claims and claims > 0 else None))
+    found = {r.generic_name: r for r in jobs.implausible_drug_costs(spark, folder, factor=factor).collect()}
+    assert set(found) == set(drugs)
+    for drug, listed in drugs.items():
+        ratios = [ratio for _, ratio in listed if ratio is not None]
+        middle = median(ratios) if ratios else None
+        high = [ratio is not None and ratio > middle * factor for _, ratio in listed]
+        costs = [(cost, flag) for (cost, _), flag in zip(listed, high) if cost is not None]
+        kept = [cost for cost, flag in costs if not flag]
+        row = found[drug]
+        assert row.median_cost_per_claim == (middle and pytest.approx(middle))
+        assert (row.drug_rows, row.implausible_rows) == (len(listed), sum(high))
+        assert (row.total_cost, row.plausible_cost) == (sum(c for c, _ in costs) if costs else None, sum(kept) if kept else None)
