@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
-from math import log
+from math import log, log2
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +16,17 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, Struc
 
 from carestar.llm.rows import small_batches, stored, tokenise
 
-# Shares of all tokens. A context, and every symbol in it, has at least the
-# first; a successor that a context lists has at least the second with it. The
-# model so has at most 1/share contexts and 1/share successors for each
-# length, whatever the size of the corpus, and may be sent to every task.
+# Shares of the tokens of a small corpus. A context, and every symbol in it, has at
+# least the first; a successor that a context lists has at least the second with it. So there
+# are at most 1/share contexts and 1/share successors for each length.
 CONTEXT_SHARE = 1e-4
 SUCCESSOR_SHARE = 1e-5
 MAX_DEPTH = 3
+# Beyond this many tokens the shares fall, and the tree grows, with this power of the corpus: 10,000
+# times the text gives ten times the tree. It may still be sent to every task: with 10^13 tokens
+# it has at most 6 million successors a length, about 100 MB.
+SMALL_CORPUS = 1_000_000
+GROWTH = 0.25
 # The end of a text is a token too; no word is empty, so it is written so.
 END = ""
 
@@ -116,17 +120,19 @@ def fit(docs: DataFrame, text_col: str = "text", max_depth: int = MAX_DEPTH, con
     those one shorter that are frequent enough. A context is retained if its
     successors diverge from those of its suffix by more than the half log of
     the corpus size that each further successor costs to describe; the
-    suffixes of a retained context stay with it.
+    suffixes of a retained context stay with it. Shares are those of a small corpus.
+    With very many frequent words contexts are one word shorter, so that their codes fit.
     """
     texts = docs.select(F.col(text_col).alias("text"))
     words = stored(texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")),
                    "word-counts")
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
+    growth = max(1.0, (total["n"] or 0) / SMALL_CORPUS) ** GROWTH
+    context_share, successor_share = context_share / growth, successor_share / growth
     frequent = (words.where(F.col("n") >= context_share * total["n"]).orderBy(F.desc("n"), "word").toArrow())
     symbols = frequent["word"].combine_chunks().cast(pa.string())
     base = len(symbols) + 1
-    if float(base) ** (max_depth + 1) >= 2 ** 63:
-        raise ValueError("too deep for this share of context symbols")
+    max_depth = min(max_depth, int(63 / log2(base + 1)) - 1)
     model = Model(words, total["n"], total["v"], symbols.to_pylist(), frequent["n"].to_numpy().astype(np.int64), [])
     if not total["n"]:
         return model
