@@ -159,8 +159,9 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     octets, dates and country codes stay valid. Other text is not touched.
 
     Returns the columns of ``docs``; ``count_col`` names a further one with the
-    number of values found. A null text stays null and has none. Repeated rows
-    are treated alike, and an empty table gives no rows.
+    number of values that have the form of one of these, also those that stay as
+    they are because their check digit or range is wrong. A null text stays null
+    and has none. Repeated rows are treated alike, and an empty table gives no rows.
     """
     text = F.col("row")[text_col]
     # Texts without a digit or an at sign, which are most, skip the search.

@@ -102,7 +102,7 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal numbers, dates and addresses replaced by linked pseudonyms."""
     docs = documents(spark, folder).select("doc_id", "text")
-    return pseudonyms.pseudonymise(docs, pseudonym_key(spark), count_col="n_found")
+    return pseudonyms.pseudonymise(docs, pseudonym_key(spark), count_col="n_matches")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
