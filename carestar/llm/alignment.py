@@ -173,7 +173,8 @@ def chunks(docs: DataFrame, byte_level: str, pieces: str, id_col: str = "doc_id"
             chunk += 1
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    return stored(texts.mapInArrow(align, CHUNK.format(id=texts.schema["id"].dataType.simpleString())), "aligned")
+    return stored(texts.mapInArrow(align, CHUNK.format(id=texts.schema["id"].dataType.simpleString())), "aligned",
+                  large_rows=True)
 
 
 def _occurrences(aligned: DataFrame) -> DataFrame:

@@ -51,14 +51,20 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield open_
 
 
-def stored(frame: DataFrame, label: str) -> DataFrame:
+# Parquet looks at sizes only every 100 rows. Where a row has megabytes, that is too late for both writer and reader.
+LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.block.size.row.check.min": 1, "parquet.block.size.row.check.max": 1,
+              "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+
+
+def stored(frame: DataFrame, label: str, large_rows: bool = False) -> DataFrame:
     """Write a frame to the shared work folder and read it back.
 
     What follows then reads files that survive a lost executor, and values
-    that could differ between two evaluations are fixed.
+    that could differ between two evaluations are fixed. With ``large_rows`` only
+    a few rows are held at a time, however many a task writes or reads.
     """
     folder = new_run_root(frame.sparkSession, label)
-    frame.write.parquet(folder)
+    frame.write.options(**(LARGE_ROWS if large_rows else {})).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

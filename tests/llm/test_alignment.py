@@ -4,12 +4,14 @@ import os
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from carestar.llm import alignment
+from carestar.llm.rows import stored
 from carestar.llm.tokens import _printable_bytes
 from tests.llm.texts import EMPTY, SCHEMA, documents
 
@@ -80,3 +82,12 @@ def test_long_texts(spark):
 
 def test_an_empty_table(spark):
     assert alignment.align(spark.createDataFrame(EMPTY, SCHEMA), *FILES).collect() == []
+
+
+def test_large_rows_are_stored_a_few_at_a_time(spark):
+    # Digests, as sizes are those of compressed pages.
+    rows = spark.range(0, 60, 1, 1).select(F.expr("array_join(transform(sequence(1, 15000), i -> sha2(id || '-' || i, 256)), '')").alias("text"))
+    [path] = stored(rows, "large", large_rows=True).inputFiles()
+    file = pq.ParquetFile(path.removeprefix("file://")).metadata
+    assert file.num_rows == 60
+    assert all(file.row_group(i).total_byte_size < 40_000_000 for i in range(file.num_row_groups))
