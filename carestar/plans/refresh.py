@@ -43,6 +43,8 @@ DRUG_SUMS = "drug_sums"
 def _versioned(wh: Warehouse, spec: Scd2Spec, source: DataFrame, as_of: dt.date) -> DataFrame:
     before = wh.before(spec.name)
     if before is not None:
+        # Stored, as the load reads its source several times and the raw rows behind it are many more.
+        source = wh.publish(f"{spec.name}_source", source)
         return wh.publish(spec.name, scd2_apply(before, source, spec, as_of))
     return wh.publish(spec.name, dims.initial_load(source, spec, as_of))
 

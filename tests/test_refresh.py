@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from carestar.operators.dims import PHYSICIAN
 from carestar.operators.keys import stored_keys
 from carestar.plans import jobs, refresh
 from carestar.plans.warehouse import Warehouse
@@ -130,3 +131,22 @@ def test_stored_keys_are_dense_and_leave_no_copy(spark, tmp_path):
     assert sorted(r.sk for r in spark.read.parquet(str(tmp_path / "keyed")).collect()) == list(range(11, 1011))
     import glob
     assert not glob.glob(f"{runs}/keys-*")
+
+
+def test_a_versioned_load_evaluates_its_source_once(spark, tmp_path):
+    evaluated = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            evaluated.add(batch.num_rows)
+            yield batch
+
+    schema = "npi string, prscrbr_name string, prscrbr_type string, prscrbr_state string"
+    wh = Warehouse(spark, str(tmp_path))
+    for specialty in ("Surgery", "Cardiology"):
+        source = spark.createDataFrame([(str(n), "A", specialty, "TX") for n in range(5)], schema)
+        with wh.run():
+            evaluated.value = 0
+            dim = refresh._versioned(wh, PHYSICIAN, source.mapInArrow(watched, schema), dt.date(2026, 1, 1))
+            assert evaluated.value == 5
+    assert dim.where("is_current").count() == 5 and dim.count() == 10
