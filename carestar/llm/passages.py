@@ -29,6 +29,8 @@ MARGIN = 64
 # first reaches through many edits; the second keeps to what is surely alike, for
 # where the first leads to a stretch that differs too much.
 MISMATCHES = 2, 4
+# Seeds that occur this often at most are matched with every document that has them.
+FEW = 8
 
 
 def minimisers(codes: np.ndarray, window: int) -> np.ndarray:
@@ -424,10 +426,70 @@ def _first_places(keys: DataFrame) -> DataFrame:
     """The first document of each key that several have, and its place there."""
     # Stored, so that both sides of the next join are plain tables: Spark then splits a very common key.
     return stored(keys.groupBy("seed").agg(F.min("row_id").alias("other"), F.max("row_id").alias("last"),
-                                           F.min_by("place", "row_id").alias("other_place"))
+                                           F.min_by("place", "row_id").alias("other_place"), F.count("*").alias("holders"))
                   .where("other < last").drop("last"), "first-places")
 
 
+def _pairs(held: DataFrame) -> DataFrame:
+    """Places of each key in a document and in every earlier one but the first, for keys with at most ``FEW`` places."""
+    at = (held.where(F.col("holders").between(3, FEW)).groupBy("seed")
+          .agg(F.min("other").alias("first"), F.collect_list(F.struct("row_id", "place")).alias("all"))
+          .select("first", "all", F.explode("all").alias("at")))
+    earlier = F.filter("all", lambda x: (x["row_id"] < F.col("at.row_id")) & (x["row_id"] > F.col("first")))
+    return at.select("at", F.explode(earlier).alias("to")).select(
+        "at.row_id", "at.place", F.col("to.row_id").alias("other"), F.col("to.place").alias("other_place"))
+
+
+def _line_runs(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
+    """Keys of the common lines that follow each other in a document, at most ``reach`` words apart.
+
+    A line is named by the first document that has it, which edits in the line
+    leave as it is. Lines that are near each other there too count as one, as they
+    are matched with that document already. Each run of neighbouring lines has a key, and so has each
+    pair of lines, as there may be others between them in one document only.
+    """
+    factor = np.uint64(0x9E3779B97F4A7C15)
+    for batch in whole_groups(batches, "row_id"):
+        row, place, other, other_place = (batch[c].to_numpy().astype(np.int64) for c in ("row_id", "place", "other", "other_place"))
+        change = (np.diff(row) != 0) | (np.diff(other) != 0) | (np.abs(np.diff(place - other_place)) > reach)
+        first, last = np.flatnonzero(np.r_[True, change][:len(row)]), np.flatnonzero(np.r_[change, True][:len(row)])
+        row, start, end, line = row[first], place[first], place[last], _mixed(other[first].astype(np.uint64) + np.uint64(1))
+        run = line
+        for step in range(1, len(line)):
+            near = (row[step:] == row[:-step]) & (start[step:] - end[:-step] <= reach)
+            if not near.any():
+                break
+            run = _mixed(run[:len(near)] * factor + line[step:])
+            pair = _mixed(line[:-step] * factor + line[step:])
+            for keys in (run, pair)[:step]:
+                yield pa.RecordBatch.from_arrays([pa.array(keys[near].view(np.int64)), pa.array(row[:-step][near])], ["seed", "row_id"])
+
+
+def _further_places(shared: DataFrame, sketches: DataFrame, min_words: int) -> DataFrame:
+    """Matches of shared seeds with other documents than the first that has them.
+
+    Seeds with few places are matched with all documents. Common ones are
+    matched where two documents have the same common lines near each other: with all
+    such documents if they are few, else with the first that has the same run of
+    lines. Copies of a whole text are left out, as the first one stands for them.
+    """
+    originals = sketches.groupBy(F.xxhash64("words"), F.length("words")).agg(F.min("row_id").alias("row_id")).select("row_id")
+    held = stored(shared.where("holders > 2").join(originals, "row_id", "left_semi"), "held-seeds")
+    common = held.where(F.col("holders") > FEW)
+    lines = stored(common.select("row_id", "place", "other", "other_place").repartition("row_id")
+                   .sortWithinPartitions("row_id", "place")
+                   .mapInArrow(partial(_line_runs, reach=2 * min_words), "seed long, row_id long")
+                   .distinct().withColumn("place", F.lit(0)), "line-runs")
+    met = lines.join(_first_places(lines), "seed")
+    pairs = stored(met.where("row_id <> other").select("row_id", "other")
+                   .union(_pairs(met).select("row_id", "other")).distinct(), "line-pairs")
+    there = common.groupBy(F.col("row_id").alias("to"), "seed").agg(F.min("place").alias("other_place"))
+    both = (common.select("row_id", "seed", "place", F.col("other").alias("first")).join(pairs, "row_id").where("other <> first")
+            .join(there.withColumnRenamed("to", "other"), ["other", "seed"]))
+    columns = ["row_id", "place", "other", "other_place"]
+    return _pairs(held).select(columns).union(both.select(columns))
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50,
                       similarity: float = 0.8, seed_words: int = SEED_WORDS, window: int = WINDOW) -> DataFrame:
     """Find passages of at least ``min_words`` words that occur in an earlier document too.
@@ -436,11 +498,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     exclusive) and ``sources``, the ids of the documents that hold it or parts
     of it. Words are split at ASCII white space, regardless of the case of A-Z.
 
-    Seeds that only one document has are dropped; all others are matched with
-    their first document only, so a passage in n documents gives n - 1 matches
-    a seed and not their pairs. Where all seeds are shared, runs of
-    ``min_words`` words and of half as many are matched in the same way, so that
-    an exact passage is found even if each of its seeds has an earlier holder.
+    Seeds that only one document has are dropped. Those with few places are matched
+    with all documents that have them. Common ones are matched with their first
+    document, so a line in n documents gives n - 1 matches a seed and not their
+    pairs, and with documents that have further common lines beside it too. Where all
+    seeds are shared, runs of ``min_words`` words and of half as many are matched
+    with their first document, so that an exact passage is found even if each of
+    its seeds has an earlier holder. An edited passage can still be missed where two
+    documents share only one common line of it, or lines that many others have too.
     A passage has ``min_words`` words in common with a single document. Matches are chained for each pair, each chain
     is aligned word by word and cut where the texts differ, and each part must be
     equal in the share ``similarity``.
@@ -458,9 +523,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     seeds = (sketches.select("row_id", F.explode(F.arrays_zip("seeds", "places")).alias("at"))
              .select("row_id", F.col("at.seeds").alias("seed"), F.col("at.places").alias("place")))
     seeds = seeds.withColumn("size", F.lit(seed_words))
-    shared = stored(seeds.join(_first_places(seeds), "seed").drop("seed"), "shared-seeds")
+    shared = stored(seeds.join(_first_places(seeds), "seed"), "shared-seeds")
     find = partial(_pieces, sketches=sketches, similarity=similarity, seed_words=seed_words, window=window, min_words=min_words)
-    by_seeds = find(shared.where("row_id <> other"))
+    columns = ["row_id", "place", "size", "other", "other_place"]
+    further = _further_places(shared, sketches, min_words).withColumn("size", F.lit(seed_words))
+    by_seeds = find(shared.where("row_id <> other").select(columns).unionByName(further))
     copied = by_seeds.where("copied").groupBy("row_id").agg(F.collect_set(F.struct("start", "end")).alias("copied"))
     foreign = (F.col("row_id") != F.col("other")) | (F.col("place") != F.col("other_place"))
     places = shared.groupBy("row_id").agg(F.collect_list("place").alias("shared"),
@@ -469,9 +536,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                   .join(copied, "row_id", "left").mapInArrow(
         partial(_long_keys, seed_words=seed_words, window=window, min_words=min_words),
         "seed long, row_id long, place int, size int"), "long-keys")
-    met = stored(long.join(_first_places(long), "seed").drop("seed").where("row_id <> other"), "long-matches")
+    met = stored(long.join(_first_places(long), "seed").where("row_id <> other").select(columns), "long-matches")
     # What these pairs share besides belongs to the same chains.
-    besides = shared.join(met.select("row_id", "other").distinct(), ["row_id", "other"], "left_semi")
+    besides = shared.select(columns).join(met.select("row_id", "other").distinct(), ["row_id", "other"], "left_semi")
     pieces = by_seeds.unionByName(find(met.unionByName(besides))).where("not copied").drop("copied")
     order = Window.partitionBy("row_id").orderBy("start", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))

@@ -116,6 +116,24 @@ def test_exact_passages_are_found_whatever_their_seeds_first_holders(spark):
     assert whole >= {101 + 2 * n for n in range(40)}
 
 
+@pytest.mark.parametrize("holders", [1, 20])
+def test_edited_passages_are_found_whatever_their_seeds_first_holders(spark, holders):
+    rng = random.Random(10)
+    lines = [prose(5000 + n, 24) for n in range(30)]
+    rows = [(n, f"{prose(5100 + n, 40)} {lines[n % 30]}") for n in range(30 * holders)]
+    for n in range(40):
+        words = " ".join(rng.sample(lines, 3)).split()
+        changed = words.copy()
+        # Made up for the test: no 50 words, and no 25 either, are left unchanged.
+        for i in range(17, 72, 18):
+            changed[i] = f"edited{n}"
+        rows += [(1000 + 2 * n + i, " ".join([prose(6000 + 2 * n + i, 30), *part, prose(7000 + 2 * n + i, 30)]))
+                 for i, part in enumerate((words, changed))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    whole = {r["id"] for r in found if r["start"] <= 32 and r["end"] >= 100 and r["id"] - 1 in r["sources"]}
+    assert whole >= {1001 + 2 * n for n in range(40)}
+
+
 def test_edited_passages_are_found(spark):
     rng, rows = random.Random(9), []
     for n in range(160):
