@@ -12,7 +12,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import chain, pairwise
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -111,8 +111,7 @@ def _align_chunk(aligner: Aligner, texts: list[str], keep_groups: bool) -> dict:
     cuts = np.intersect1d(*(start[spaced[i]] for start, spaced, i in zip(starts, aligner.spaced, ids)), assume_unique=True)
     at = [np.append(np.searchsorted(start, cuts), len(start)) for start in starts]
     firsts = np.searchsorted(at[0][:-1], np.concatenate([[0], np.cumsum(amounts[0])]))
-    known = defaultdict()
-    known.default_factory = known.__len__
+    known = defaultdict(count().__next__)
     line, bounds = codes.tobytes(), ((at[0] + at[1]) * codes.itemsize).tolist()
     windows = np.fromiter((known[line[i:j]] for i, j in pairwise(bounds)), np.int64, len(cuts))
 

@@ -1,5 +1,6 @@
 """Token alignment against a comparison of all token pairs."""
 
+import gc
 import os
 from collections import Counter, defaultdict
 from hashlib import sha256
@@ -80,6 +81,17 @@ def test_long_texts(spark):
     assert len(rows) == docs.count() and all(r.n_groups and r.n_links >= max(r.n_a, r.n_b) for r in rows)
 
 
+def test_aligned_texts_leave_nothing_behind():
+    aligner = alignment._aligner(*FILES)
+    gc.collect()
+    gc.disable()
+    try:
+        alignment._align_chunk(aligner, TEXTS, False)
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
+
+
 def test_an_empty_table(spark):
     assert alignment.align(spark.createDataFrame(EMPTY, SCHEMA), *FILES).collect() == []
 
