@@ -20,9 +20,23 @@ from carestar.llm.tokens import SPLIT_PATTERN, read_ranks
 # A token is a row with its word, byte position, byte length and id. Each turn
 # joins neighbours, looks their pair up in the merge table and contracts the
 # leftmost pair of lowest rank in every word; words without one are done.
+# At the start, all pairs of bytes are contracted that are sure to be: those
+# below the rank of every merge that could take one of the two bytes away.
 MERGE_WORDS = """
-WITH RECURSIVE tokens(word, pos, len, id, live) AS (
-  SELECT word, pos, 1, id, true FROM symbols
+WITH RECURSIVE paired AS (
+  SELECT word, pos, s.id, merged, by_left, by_right
+  FROM (SELECT *, lead(id) OVER (PARTITION BY word ORDER BY pos) AS next_id FROM symbols) s
+  LEFT JOIN byte_pairs ON left_id = s.id AND right_id = next_id),
+sure AS (
+  SELECT word, pos, id, merged,
+         coalesce(merged < coalesce(lag(by_left) OVER word_order, 2147483647)
+                  AND merged < coalesce(lead(by_right) OVER word_order, 2147483647), false) AS joined
+  FROM paired WINDOW word_order AS (PARTITION BY word ORDER BY pos)),
+started AS (
+  SELECT *, lag(joined, 1, false) OVER (PARTITION BY word ORDER BY pos) AS absorbed FROM sure),
+tokens(word, pos, len, id, live) AS (
+  SELECT word, pos, CASE WHEN joined THEN 2 ELSE 1 END, CASE WHEN joined THEN merged ELSE id END, true
+  FROM started WHERE NOT absorbed
   UNION ALL
   SELECT * FROM (
     WITH pairs AS (
@@ -100,6 +114,22 @@ def cut_at_spaces(texts: pa.Array) -> pa.ListArray:
     return pc.split_pattern(pc.replace_substring_regex(texts, f"{filled} {filled}", rf"\1{mark} \2"), mark)
 
 
+def byte_pairs(ranks: dict[bytes, int]) -> np.ndarray:
+    """Pairs of bytes that stand next to each other in a token, with the rank of their own merge.
+
+    ``by_left`` is the lowest rank at which the second byte joins a token that ends
+    with the first, ``by_right`` that at which the first joins one that starts with the second.
+    """
+    never = np.iinfo(np.int32).max
+    lowest: dict[bytes, list[int]] = {}
+    for token, rank in ranks.items():
+        for pair, rest, side in ((token[-2:], token[:-1], 1), (token[:2], token[1:], 2)):
+            if len(token) > 1 and rest in ranks:
+                found = lowest.setdefault(pair, [ranks.get(pair, never), never, never])
+                found[side] = min(found[side], rank)
+    return np.array([(ranks[pair[:1]], ranks[pair[1:]], *found) for pair, found in lowest.items()], np.int32).reshape(-1, 5).T
+
+
 class WordMerger:
     """The merge table and vocabulary of a rank file in an in-memory DuckDB."""
 
@@ -113,6 +143,7 @@ class WordMerger:
         self.met_again: set[str] = set()
         self.database = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         self.load("merges", np.array(pairs, np.int32).reshape(-1, 3).T, ["left_id", "right_id", "merged"])
+        self.load("byte_pairs", byte_pairs(ranks), ["left_id", "right_id", "merged", "by_left", "by_right"])
         self.load("vocabulary", [np.array(list(ranks.values()), np.int32), [t.decode("latin-1") for t in ranks]],
                   ["id", "piece"])
 
@@ -147,15 +178,20 @@ class WordMerger:
         cuts = cut_at_spaces(texts)
         pieces = cuts.flatten().dictionary_encode()
         distinct = pieces.dictionary.to_pylist()
-        words = {piece: self.split(piece) for piece in distinct if piece not in known}
-        used = set(distinct).union(*words.values())
-        self.met_again |= used & known.keys()
-        new = used - known.keys() - words.keys()
-        new.update(word for word, found in words.items() if found == [word])
+        # There may be many known words, so they are looked up one by one and never gone through.
+        words, new = {}, set()
+        for piece in distinct:
+            if piece in known:
+                self.met_again.add(piece)
+            elif len(found := self.split(piece)) == 1:
+                new.add(piece)
+            else:
+                words[piece] = found
+        for word in set().union(*words.values()):
+            (self.met_again if word in known else new).add(word)
         self.merge([w for w in new if len(w) <= LONG_WORD], MERGE_WORDS)
         self.merge([w for w in new if len(w) > LONG_WORD], MERGE_LONG_WORDS)
-        known.update([(piece, b"".join([known[word] for word in found])) for piece, found in words.items()
-                      if len(found) != 1])
+        known.update((piece, b"".join([known[word] for word in found])) for piece, found in words.items())
         ids = pa.array([known[piece] for piece in distinct], pa.large_binary()).take(pieces.indices)
         for piece in new.union(words):
             if len(piece) > LONG_WORD:

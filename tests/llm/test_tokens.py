@@ -39,6 +39,17 @@ def test_very_long_words(reference, word):
     assert ids == reference.encode_ordinary(word)
 
 
+def test_known_words_are_looked_up_not_gone_through(reference):
+    class Known(dict):
+        def keys(self):
+            raise AssertionError("all known words were read")
+
+    merger = byte_bpe.WordMerger(RANKS)
+    merger.known = Known()
+    for text in ["some words, some more", "some words are known"]:
+        assert np.frombuffer(merger.encode(pa.array([text]))[0].as_py(), "<u4").tolist() == reference.encode_ordinary(text)
+
+
 def test_encoding_and_decoding_rows(spark, reference):
     rows = documents()
     encoded = byte_bpe.encode(spark.createDataFrame(rows, SCHEMA), RANKS)
