@@ -17,7 +17,9 @@ it left. Returns the row count of every table after the run.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,34 +100,41 @@ def _apply(wh: Warehouse, batch: dict[str, DataFrame], documents: DataFrame, raw
     wh.append("claims_extract", bundle_src.extract_claims(wh.added("patient_raw"), lineage=True, details=True))
     claims, patients = wh.added("claims_extract"), bundle_src.extract_patients(wh.added("patient_raw"))
 
-    patient_dim = _versioned(wh, PATIENT, patients, as_of)
-    facility_dim = _versioned(wh, FACILITY, dims.extract_facilities(batch["hospital_cost"]), as_of)
-    physician_dim = _versioned(wh, PHYSICIAN, dims.extract_physicians(batch["drug_data"]), as_of)
     date_dim = wh.publish("date_dim", dims.load_date_dim(wh.before("date_dim"), claims))
-    diagnosis_dim = code_releases(wh, batch["icd_codes"], code_files)
-
-    fact_claims = wh.append_keyed("fact_claims", facts.claim_fact_rows(
-        facts.adjudicate(claims), patient_dim, date_dim), "claim_sk", CLAIM_COLUMNS)
-    fact_drug = wh.append_keyed("fact_drug_spend", facts.drug_spend_rows(
-        batch["drug_data"], physician_dim, date_dim, drug_spend_as_of or as_of),
-        "drug_spend_sk", DRUG_SPEND_COLUMNS)
-    fact_capacity = wh.append_keyed("fact_capacity", facts.capacity_fact_rows(
-        batch["hospital_cost"], facility_dim, date_dim), "capacity_sk", CAPACITY_COLUMNS)
-
-    summary = wh.publish("gold_claims_summary", marts.claims_summary(
-        fact_claims, patient_dim, date_dim, facility_dim, diagnosis_dim))
-    tables = {
-        "patient_dim": patient_dim, "facility_dim": facility_dim, "physician_dim": physician_dim,
-        "diagnosis_dim": diagnosis_dim, "date_dim": date_dim, "fact_claims": fact_claims,
-        "fact_drug_spend": fact_drug, "fact_capacity": fact_capacity,
-        "gold_claims_summary": summary,
-        "gold_drug_analytics": _drug_mart(wh, batch["drug_data"], physician_dim),
-        "gold_capacity_kpi": wh.publish("gold_capacity_kpi", marts.capacity_kpi(
-            fact_capacity, facility_dim, date_dim, raw_cost)),
-        "mv_claims_by_month": wh.view("mv_claims_by_month", marts.claims_by_month(summary)),
-        "gold_patient_summary": wh.publish("gold_patient_summary",
-                                           marts.patient_summary(patient_dim, fact_claims)),
-    }
+
+    def drug_tables() -> dict[str, DataFrame]:
+        physician_dim = _versioned(wh, PHYSICIAN, dims.extract_physicians(batch["drug_data"]), as_of)
+        fact_drug = wh.append_keyed("fact_drug_spend", facts.drug_spend_rows(
+            batch["drug_data"], physician_dim, date_dim, drug_spend_as_of or as_of),
+            "drug_spend_sk", DRUG_SPEND_COLUMNS)
+        return {"physician_dim": physician_dim, "fact_drug_spend": fact_drug,
+                "gold_drug_analytics": _drug_mart(wh, batch["drug_data"], physician_dim)}
+
+    def capacity_tables(facility_dim: DataFrame) -> dict[str, DataFrame]:
+        fact_capacity = wh.append_keyed("fact_capacity", facts.capacity_fact_rows(
+            batch["hospital_cost"], facility_dim, date_dim), "capacity_sk", CAPACITY_COLUMNS)
+        return {"fact_capacity": fact_capacity, "gold_capacity_kpi": wh.publish("gold_capacity_kpi", marts.capacity_kpi(
+            fact_capacity, facility_dim, date_dim, raw_cost))}
+
+    # Tables that don't need each other are built side by side, so that cores are not idle while one
+    # is planned or its last tasks run. After an error the others still end before the run does.
+    with ThreadPoolExecutor() as pool:
+        drugs = pool.submit(inheritable_thread_target(wh.spark)(drug_tables))
+        facility_dim = _versioned(wh, FACILITY, dims.extract_facilities(batch["hospital_cost"]), as_of)
+        capacity = pool.submit(inheritable_thread_target(wh.spark)(capacity_tables), facility_dim)
+        patient_dim = _versioned(wh, PATIENT, patients, as_of)
+        diagnosis_dim = code_releases(wh, batch["icd_codes"], code_files)
+        fact_claims = wh.append_keyed("fact_claims", facts.claim_fact_rows(
+            facts.adjudicate(claims), patient_dim, date_dim), "claim_sk", CLAIM_COLUMNS)
+        summary = wh.publish("gold_claims_summary", marts.claims_summary(
+            fact_claims, patient_dim, date_dim, facility_dim, diagnosis_dim))
+        patient_mart = wh.publish("gold_patient_summary", marts.patient_summary(patient_dim, fact_claims))
+        tables = {
+            "patient_dim": patient_dim, "facility_dim": facility_dim, "diagnosis_dim": diagnosis_dim,
+            "date_dim": date_dim, "fact_claims": fact_claims, "gold_claims_summary": summary,
+            "mv_claims_by_month": wh.view("mv_claims_by_month", marts.claims_by_month(summary)),
+            "gold_patient_summary": patient_mart, **drugs.result(), **capacity.result(),
+        }
     return quality.table_row_counts(tables)
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import threading
 from collections import Counter
 
 import pytest
@@ -111,6 +112,23 @@ def test_a_refresh_that_stopped_is_repeated_whole(spark, tmp_path, monkeypatch):
     assert tables(str(tmp_path / "broken")) == smooth
 
 
+def test_facts_that_do_not_need_each_other_are_built_side_by_side(spark, small_dir, tmp_path, monkeypatch):
+    # Each fact waits for the two others to begin, which never happens if they are built in turn.
+    begun = threading.Barrier(3, timeout=120)
+
+    def together(make):
+        def wait(*args):
+            begun.wait()
+            return make(*args)
+        return wait
+
+    for name in ("claim_fact_rows", "drug_spend_rows", "capacity_fact_rows"):
+        monkeypatch.setattr(refresh.facts, name, together(getattr(refresh.facts, name)))
+    raw = refresh._raw_batch(spark, small_dir)
+    found = counts(refresh.run_batch(spark, Warehouse(spark, str(tmp_path / "warehouse")), raw, DAY, raw_tables=raw))
+    assert all(found[name] > 0 for name in ("fact_claims", "fact_drug_spend", "fact_capacity"))
+
+
 def test_reports_read_a_stored_warehouse_and_write_nothing(spark, small_dir, tmp_path):
     folder = tmp_path / "warehouse"
     raw = refresh._raw_batch(spark, small_dir)
