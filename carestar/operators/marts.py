@@ -84,8 +84,13 @@ def prescriber_sums(drug_data: DataFrame) -> DataFrame:
         F.sum(parse_number("tot_benes")).cast(WHOLE).alias("__benes"))
 
 
-def add_up(sums: DataFrame) -> DataFrame:
-    """Stored sums of several batches as one row a prescriber and drug."""
+def add_up(sums: DataFrame, single: bool = False) -> DataFrame:
+    """Stored sums of several batches as one row a prescriber and drug.
+
+    The sums of a ``single`` batch are that already.
+    """
+    if single:
+        return sums
     return sums.groupBy("prscrbr_npi", "brnd_name", "gnrc_name").agg(
         *(F.sum(name).cast(WHOLE).alias(name) for name in ("__clms", "__cost", "__benes")))
 

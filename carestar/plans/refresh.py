@@ -57,7 +57,8 @@ def _drug_mart(wh: Warehouse, drug_data: DataFrame, physician_dim: DataFrame) ->
     No earlier prescription is read again, also if prescribers have changed.
     """
     sums = wh.append(DRUG_SUMS, marts.prescriber_sums(drug_data))
-    return wh.publish("gold_drug_analytics", marts.drug_mart(marts.add_up(sums), physician_dim))
+    added_up = marts.add_up(sums, single=wh.added_before(DRUG_SUMS) is None)
+    return wh.publish("gold_drug_analytics", marts.drug_mart(added_up, physician_dim))
 
 
 def code_releases(wh: Warehouse, icd_codes: DataFrame, files: DataFrame | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from carestar.operators import marts
 from carestar.operators.dims import PHYSICIAN
 from carestar.operators.keys import stored_keys
 from carestar.plans import jobs, refresh
@@ -151,6 +152,32 @@ def test_stored_keys_are_dense_and_leave_no_copy(spark, tmp_path):
     assert not glob.glob(f"{runs}/keys-*")
 
 
+def test_prescriptions_of_a_first_batch_are_summed_once(spark, tmp_path, monkeypatch):
+    columns = ("prscrbr_npi", "brnd_name", "gnrc_name", "tot_clms", "tot_drug_cst", "tot_benes")
+    schema = ", ".join(f"{name} string" for name in columns)
+    batches = [spark.createDataFrame(batch, schema) for batch in (
+        [("1", "x", "x", "5", "10", "*"), ("1", "x", "x", "5", "10", "*"), (None, None, "x", "2", None, "1"), (None, None, "x", "2", "3", "1")],
+        [("1", "x", "x", "7", "1", "4"), (None, None, "x", "1", "1", None), ("2", "y", None, None, None, None)])]
+    prescribers = spark.createDataFrame([("1", "Surgery", "TX", True), ("1", "Cardiology", "TX", True), ("2", "Surgery", "NY", False)],
+                                        "npi string, prscrbr_type string, prscrbr_state string, is_current boolean")
+    make, shuffled = marts.drug_mart, []
+
+    def watched(sums, dim):
+        shuffled.append("Exchange" in sums._jdf.queryExecution().executedPlan().toString())
+        return make(sums, dim)
+
+    monkeypatch.setattr(marts, "drug_mart", watched)
+    wh = Warehouse(spark, str(tmp_path))
+    rows = None
+    for batch in batches:
+        rows = batch if rows is None else rows.unionByName(batch)
+        with wh.run():
+            mart = refresh._drug_mart(wh, batch, prescribers)
+        rebuilt = make(marts.prescriber_sums(rows), prescribers)
+        assert Counter(map(tuple, mart.collect())) == Counter(map(tuple, rebuilt.collect()))
+    assert shuffled == [False, True]
+
+
 def test_a_versioned_load_evaluates_its_source_once(spark, tmp_path):
     evaluated = spark.sparkContext.accumulator(0)
 
