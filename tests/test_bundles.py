@@ -88,3 +88,22 @@ def test_landed_bundles_match_brute_force(spark, data_root, folder):
            Counter(tuple(r) for r in bundles.extract_conditions(b).collect()))
     want = tuple(Counter(x) for x in _brute_force(rows))
     assert got == want
+
+
+def test_entries_without_a_usable_resource(spark):
+    # Made-up entries: the resource is missing, null, no object, or has fields of other types.
+    entries = ('[null, 7, "x", [], {}, {"resource":null}, {"resource":"Claim"}, {"resource":[{"resourceType":"Claim"}]},'
+               '{"resource":{"resourceType":"Claim","id":"c1","total":7}}, {"resource":{"resourceType":"Claim","id":"c2","total":{"value":null}}},'
+               '{"resource":{"resourceType":"Claim","id":3,"total":{"value":"2.005"},"patient":"p"}},'
+               '{"resource":{"resourceType":"Patient","gender":true}}, {"resource":{"resourceType":"Patient","id":"q"}}]')
+    docs = _frame(spark, [("f/odd.json", '{"id":"b","entry":%s}' % entries)])
+    b = bundles.bundle_rows(bundles.loaded_documents(docs))
+    assert [tuple(r) for r in bundles.extract_claims(b).collect()] == [("3", None, None, Decimal("2.01"), None)]
+    assert Counter(map(tuple, bundles.extract_patients(b).collect())) == Counter([(None, "true", None), ("q", None, None)])
+    assert bundles.flatten_entries(b).count() == 13
+
+
+def test_a_resource_is_not_copied_for_each_field(spark):
+    b = bundles.bundle_rows(bundles.loaded_documents(_frame(spark, ODD_DOCS)))
+    for extract in (bundles.extract_claims, bundles.extract_patients, bundles.extract_conditions):
+        assert "$.resource, VariantType" not in extract(b)._jdf.queryExecution().executedPlan().toString()
