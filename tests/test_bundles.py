@@ -107,3 +107,21 @@ def test_a_resource_is_not_copied_for_each_field(spark):
     b = bundles.bundle_rows(bundles.loaded_documents(_frame(spark, ODD_DOCS)))
     for extract in (bundles.extract_claims, bundles.extract_patients, bundles.extract_conditions):
         assert "$.resource, VariantType" not in extract(b)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_documents_are_not_shuffled_to_leave_out_bad_files(spark, tmp_path):
+    def stage(checked):
+        checked.write.parquet(str(tmp_path / "checked"))
+        return spark.read.parquet(str(tmp_path / "checked"))
+
+    docs = _frame(spark, ODD_DOCS)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(limit, "-1")  # the stored documents are too many to send to every task
+    try:
+        loaded = bundles.loaded_documents(docs, stage)
+        plan = loaded._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted(r.source_file for r in loaded.select("source_file").collect()) == sorted(
+        r.source_file for r in bundles.loaded_documents(docs).select("source_file").collect())
