current_row_counts: read the source of a second dimension load once

Symptom: reports on dimensions after two loads read the raw rows of the second load again and again.
Evidence: a versioned load uses its source to find changed rows, to find new ones and to write the result. Each use read the prescriptions or parsed the bundles once more: 4.9 million rows in all to load 72,439 prescribers the second time.
Fix: reports that show no surrogate keys store the source of the second load first. The jobs that return a dimension stay as they were, since new versions would get each other's keys.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1520 -> 1286 s, shuffle 1.00 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 3.68 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 235 -> 169 MB; at 6 GB of input CPU 6635 -> 5200 s, shuffle 15.19 -> 12.01 GB, spill 0.00 -> 0.00 GB, read 26.81 -> 21.94 GB, longest task 56 -> 30 s, peak JVM execution memory of a task 554 -> 327 MB; with hot keys, at 1 GB of input CPU 1844 -> 1517 s, shuffle 2.42 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 3.91 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 253 -> 237 MB.

@@ -105,17 +105,21 @@ class WarehouseBuild:
         return self._once("diagnosis_dim", make)
 
     # -- two-run dimensions ------------------------------------------------
+    # With ``stored``, the second run's source is stored first, as the load reads it several times and the
+    # raw rows behind it are many more. New versions may then get each other's keys: it is for reports without keys.
     def _two_runs(self, spec: Scd2Spec, source: DataFrame, first: dt.date, second: dt.date,
-                  name: str) -> DataFrame:
+                  name: str, stored: bool = False) -> DataFrame:
         cutoff = F.lit(f"{first.isoformat()} 00:00:00Z").cast("timestamp")
         run1 = source.where(F.col("load_time") < cutoff).select(*spec.columns)
         run2 = source.where(F.col("load_time") >= cutoff).select(*spec.columns)
         dim = self.wh.publish(name, dims.initial_load(run1, spec, first))
+        if stored:
+            run2 = self.wh.publish(f"{name}_source", run2)
         return self.wh.publish(name, scd2_apply(dim, run2, spec, second))
 
-    def patient_dim_two_runs(self) -> DataFrame:
+    def patient_dim_two_runs(self, stored: bool = False) -> DataFrame:
         return self._once("patient_dim_2", lambda: self._two_runs(
-            PATIENT, self.patients(), FIRST_RUN, SECOND_RUN, "patient_dim_history"))
+            PATIENT, self.patients(), FIRST_RUN, SECOND_RUN, "patient_dim_history", stored))
 
     def patient_history(self) -> DataFrame:
         """All patient versions, as if loaded once per load day, in order."""
@@ -124,18 +128,20 @@ class WarehouseBuild:
             return self.wh.publish("patient_dim_replayed", scd2_replay(source, PATIENT))
         return self._once("patient_history", make)
 
-    def facility_dim_two_runs(self) -> DataFrame:
+    def facility_dim_two_runs(self, stored: bool = False) -> DataFrame:
         return self._once("facility_dim_2", lambda: self._two_runs(
             FACILITY, dims.extract_facilities(self.raw("hospital_cost"), lineage=True),
-            FIRST_RUN, SECOND_RUN, "facility_dim_history"))
+            FIRST_RUN, SECOND_RUN, "facility_dim_history", stored))
 
-    def physician_dim_two_runs(self) -> DataFrame:
+    def physician_dim_two_runs(self, stored: bool = False) -> DataFrame:
         def make():
             rows = self.raw("drug_data")
             cutoff = F.lit(f"{FIRST_RUN.isoformat()} 00:00:00Z").cast("timestamp")
             run1 = dims.extract_physicians(rows.where(F.col("load_time") < cutoff))
             run2 = dims.extract_physicians(rows.where(F.col("load_time") >= cutoff))
             dim = self.wh.publish("physician_dim_history", dims.initial_load(run1, PHYSICIAN, FIRST_RUN))
+            if stored:
+                run2 = self.wh.publish("physician_dim_history_source", run2)
             return self.wh.publish("physician_dim_history", scd2_apply(dim, run2, PHYSICIAN, SECOND_RUN))
         return self._once("physician_dim_2", make)
 

@@ -429,9 +429,9 @@ def approx_unique_patients_by_month(b: WarehouseBuild,
 
 def _two_run_dims(b: WarehouseBuild) -> dict[str, DataFrame]:
     return {
-        "patient_dim": b.patient_dim_two_runs(),
-        "facility_dim": b.facility_dim_two_runs(),
-        "physician_dim": b.physician_dim_two_runs(),
+        "patient_dim": b.patient_dim_two_runs(stored=True),
+        "facility_dim": b.facility_dim_two_runs(stored=True),
+        "physician_dim": b.physician_dim_two_runs(stored=True),
         "diagnosis_dim": b.diagnosis_dim(),
         "date_dim": b.date_dim(),
     }

@@ -12,6 +12,7 @@ from carestar.operators import marts
 from carestar.operators.dims import PHYSICIAN
 from carestar.operators.keys import stored_keys
 from carestar.plans import jobs, refresh
+from carestar.plans.build import FIRST_RUN, SECOND_RUN, WarehouseBuild
 from carestar.plans.warehouse import Warehouse
 from carestar.session import checkpoint_dir
 from carestar.sources.raw import COST_FIELDS, DRUG_FIELDS
@@ -195,3 +196,24 @@ def test_a_versioned_load_evaluates_its_source_once(spark, tmp_path):
             dim = refresh._versioned(wh, PHYSICIAN, source.mapInArrow(watched, schema), dt.date(2026, 1, 1))
             assert evaluated.value == 5
     assert dim.where("is_current").count() == 5 and dim.count() == 10
+
+
+def test_a_stored_second_load_evaluates_its_source_once(spark, tmp_path):
+    evaluated = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            evaluated.add(batch.num_rows)
+            yield batch
+
+    schema = "npi string, prscrbr_name string, prscrbr_type string, prscrbr_state string, load_time timestamp"
+    loads = [(dt.datetime(2024, 5, 1), [("1", "Surgery"), ("1", "Surgery"), ("2", "Surgery"), (None, "Surgery")]),
+             (dt.datetime(2025, 5, 1), [("1", "Cardiology"), ("2", "Surgery"), (None, "Surgery"), ("3", None), ("3", None)])]
+    rows = [(npi, "A", specialty, "TX", time) for time, load in loads for npi, specialty in load]
+    source = spark.createDataFrame(rows, schema).mapInArrow(watched, schema)
+    build = WarehouseBuild(spark, "", str(tmp_path))
+    dim = build._two_runs(PHYSICIAN, source, FIRST_RUN, SECOND_RUN, "physician_dim_history", stored=True)
+    assert evaluated.value == 2 * len(rows)  # once for each load
+    found = Counter((r.npi, r.prscrbr_type, r.is_current) for r in dim.collect())
+    assert found == Counter({("1", "Surgery", False): 2, ("1", "Cardiology", True): 1, ("2", "Surgery", True): 1,
+                             (None, "Surgery", True): 2, ("3", None, True): 2})
